@@ -2,9 +2,8 @@
 
 :func:`build_star` wires dimensions, fact, bridges and pairs together as lazy
 DataFrames; nothing runs until a report or a writer asks for rows.
-:func:`load_star_full` writes every table into a fresh version directory,
-runs the integrity checks on what was written and only then publishes the
-version.
+:func:`load_star_full` writes every table as new files, runs the integrity
+checks on what was written and only then publishes the version.
 """
 
 from __future__ import annotations
@@ -12,12 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.plans import dimensions as D
 from wardhouse.plans import facts as FX
-from wardhouse.sources.io import Warehouse, write_clustered, write_table
+from wardhouse.sources.io import TableFiles, Warehouse
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
@@ -127,80 +126,90 @@ def with_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("encounter_month", (F.col("encounter_date_key") / 100).cast("int"))
 
 
-def write_star(star: Star, warehouse: Warehouse, version: str, files_per_month: int = 2) -> None:
-    """Write every star table of ``version``, each laid out for its access path.
+FACT_PARTITION = "encounter_month"
 
-    The fact is partitioned by encounter month (a filter on the month prunes
-    whole folders) and spread over ``files_per_month`` files per month by a
-    hash of the encounter, so a busy month never lands in one task.  Bridges
-    are sorted by encounter so row-group statistics prune lookups by encounter.
+
+def write_table_files(warehouse: Warehouse, name: str, df: DataFrame) -> TableFiles:
+    """Write one star table laid out for its access path.
+
+    The fact is partitioned by encounter month (a month filter reads only
+    that month's folder, and incremental jobs rewrite only the months they
+    touch), sorted by date and patient within files.  Bridges are sorted by
+    encounter so row-group statistics prune lookups by encounter.
     """
-    for name, df in star.tables().items():
-        path = warehouse.table_path(version, name)
-        if name == "fact_encounters":
-            salted = with_month(df).withColumn(
-                "_file", F.pmod(F.xxhash64("encounter_id"), F.lit(files_per_month))
-            )
-            out = (
-                salted.repartition("encounter_month", "_file")
-                .sortWithinPartitions("encounter_date_key", "patient_key")
-                .drop("_file")
-            )
-            write_table(out, path, partition_by=["encounter_month"])
-        elif name.startswith("bridge_"):
-            write_clustered(df, path, sort_by=["encounter_id"])
-        else:
-            write_table(df, path)
+    if name == "fact_encounters":
+        return warehouse.write(
+            name,
+            with_month(df),
+            partition_by=FACT_PARTITION,
+            sort_by=["encounter_date_key", "patient_key"],
+            cluster_by="encounter_id",
+        )
+    if name.startswith("bridge_"):
+        return warehouse.write(name, df, sort_by=["encounter_id"])
+    return warehouse.write(name, df)
+
+
+def write_star(star: Star, warehouse: Warehouse) -> dict[str, TableFiles]:
+    """Write every star table as new files; nothing is published yet."""
+    return {name: write_table_files(warehouse, name, df) for name, df in star.tables().items()}
+
+
+def star_from_files(warehouse: Warehouse, files: dict[str, TableFiles]) -> Star:
+    return Star(**{name: warehouse.read_files(files[name]) for name in STAR_TABLES})
 
 
 def read_star(warehouse: Warehouse, version: str | None = None) -> Star:
     """The published star (or one named version) as DataFrames."""
-    v = version or warehouse.current_version()
-    tables = {name: warehouse.read(name, v) for name in STAR_TABLES}
-    tables["fact_encounters"] = tables["fact_encounters"].drop("encounter_month")
-    return Star(**tables)
+    files = warehouse.manifest(version)
+    if not files:
+        raise FileNotFoundError(f"no star published under {warehouse.root}")
+    return star_from_files(warehouse, files)
 
 
 class CheckFailed(RuntimeError):
     """A star integrity check found violations; nothing was published."""
 
 
+def check_and_publish(
+    warehouse: Warehouse,
+    files: dict[str, TableFiles],
+    extra: dict[str, TableFiles] | None = None,
+) -> str:
+    """Check the written star, write its audit and publish it as one version."""
+    from wardhouse.plans import quality
+
+    written = star_from_files(warehouse, files)
+    bad = quality.star_violations(written).where(F.col("violations") > 0).collect()
+    if bad:
+        raise CheckFailed(
+            "star checks failed: " + ", ".join(f"{r['check_name']}={r['violations']}" for r in bad)
+        )
+    audit = warehouse.write("_audit", quality.row_counts(written.tables()))
+    return warehouse.publish({**files, **(extra or {}), "_audit": audit})
+
+
 def load_star_full(
-    spark: SparkSession,
     sources: dict[str, DataFrame],
     warehouse: Warehouse,
     as_of: dt.date = DEFAULT_AS_OF,
     keep_prior_keys: bool = True,
 ) -> Star:
-    """Full reload into a fresh version, checked, then published atomically.
+    """Full reload: build, write, check, audit, then publish atomically.
 
-    With ``keep_prior_keys`` the currently published version (if any) is read
-    for its keys, so every known member keeps its key.  The prior version is
-    only read; the new one goes to its own folder.  Rows that break the star's
-    NOT NULL rules are written to the version's quarantine; a load audit of row
-    counts per table is written next to the tables.  If any key, uniqueness or
+    With ``keep_prior_keys`` the currently published version (if any) is
+    read for its keys, so every known member keeps its key; it is only read,
+    never written.  Rows that break the star's NOT NULL rules are written to
+    the quarantine tables of the version.  If any key, uniqueness or
     reference check fails, :class:`CheckFailed` is raised and nothing is
-    published.
+    published.  Returns the star as published.
     """
-    from wardhouse.plans import quality
-
-    prior_version = warehouse.current_version() if keep_prior_keys else None
-    prior = read_star(warehouse, prior_version) if prior_version else None
+    prior = read_star(warehouse) if keep_prior_keys and warehouse.current_version() else None
     star = build_star(sources, as_of, prior)
-    version = warehouse.new_version()
-    write_star(star, warehouse, version)
-    for table, rejected in star.quarantine.items():
-        write_table(rejected, f"{warehouse.version_dir(version)}/_quarantine/{table}")
-
-    written = read_star(warehouse, version)
-    violations = quality.star_violations(written)
-    bad = violations.where(F.col("violations") > 0).collect()
-    if bad:
-        raise CheckFailed(
-            "star checks failed: "
-            + ", ".join(f"{r['check_name']}={r['violations']}" for r in bad)
-        )
-    audit = quality.row_counts(written.tables())
-    write_table(audit, f"{warehouse.version_dir(version)}/_audit")
-    warehouse.publish(version)
-    return written
+    files = write_star(star, warehouse)
+    quarantine = {
+        f"_quarantine_{table}": warehouse.write(f"_quarantine_{table}", rejected)
+        for table, rejected in star.quarantine.items()
+    }
+    version = check_and_publish(warehouse, files, quarantine)
+    return read_star(warehouse, version)

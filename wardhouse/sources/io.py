@@ -1,15 +1,16 @@
 """Typed reads of the source tables and versioned, atomically published writes.
 
-Parquet has no transactions, so a load never rewrites what it reads: every
-load writes a fresh version directory and publishes it by appending one row
-to the warehouse's publication log once all tables and checks are done.
-Readers resolve the latest published version through that log.
+Parquet has no transactions, so nothing is rewritten in place: every write
+goes to a fresh folder and a version becomes visible only when its manifest
+row is committed (see :class:`Warehouse`).
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,13 +144,22 @@ def write_clustered(
 
 
 class Warehouse:
-    """A folder of versioned star tables with a publication log.
-
-    ``<root>/versions/<version>/<table>`` holds each version's tables;
-    ``<root>/_published`` is an append-only Parquet log of (version,
-    published_at).  A version becomes visible only once its log row is
-    committed, so readers never see a half-written version, and a failed load
-    leaves nothing published.
+    """Star tables published as versions through an append-only manifest log.
+
+    Data are never rewritten in place.  Every write goes to a fresh folder
+    ``<root>/data/<table>/<write-id>``; a partitioned table (the fact, by
+    encounter month) contributes one folder per partition value.  A version
+    is a manifest mapping each table to the folders that currently make it
+    up, committed as one row appended to ``<root>/_manifests``.  So:
+
+    * a load is published whole or not at all (the manifest row is written
+      last, after every table and check);
+    * an incremental job rewrites only the partitions it touches and points
+      the new manifest at the untouched partitions of the previous version;
+    * readers of an older version are never disturbed, and the version being
+      replaced is only ever read.
+
+    Retention of superseded folders is left to the operator.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -158,28 +168,87 @@ class Warehouse:
 
     @property
     def log_path(self) -> str:
-        return f"{self.root}/_published"
+        return f"{self.root}/_manifests"
 
-    def new_version(self) -> str:
+    def _stamp(self) -> str:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def version_dir(self, version: str) -> str:
-        return f"{self.root}/versions/{version}"
-
-    def table_path(self, version: str, table: str) -> str:
-        return f"{self.version_dir(version)}/{table}"
-
-    def publish(self, version: str) -> None:
-        """Make ``version`` the current one by committing its log row."""
-        row = self.spark.createDataFrame(
-            [(version, datetime.now(timezone.utc).replace(tzinfo=None))],
-            "version string, published_at timestamp_ntz",
+    def write(
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: str | None = None,
+        sort_by: list[str] | None = None,
+        files_per_partition: int = 2,
+        cluster_by: str | None = None,
+    ) -> "TableFiles":
+        """Write ``df`` as new files of ``table`` and describe what was written.
+
+        With ``partition_by`` rows are spread over ``files_per_partition``
+        files per partition value by a hash of ``cluster_by`` (so one busy
+        partition never lands in one task) and sorted by ``sort_by`` within
+        files, which keeps Parquet row-group statistics selective.
+        """
+        path = f"{self.root}/data/{table}/{self._stamp()}"
+        out = df
+        if partition_by:
+            salt = F.pmod(F.xxhash64(cluster_by or df.columns[0]), F.lit(files_per_partition))
+            out = out.repartition(F.col(partition_by), salt)
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+        writer = out.write.mode("error")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        # Partition values live in the folder names, not in the files.
+        schema = (df.drop(partition_by) if partition_by else df).schema.json()
+        if not partition_by:
+            return TableFiles(schema, {"": path})
+        parts: dict[str, str] = {}
+        for f in self.spark.read.parquet(path).inputFiles():
+            marker = f"/{partition_by}="
+            if marker in f:
+                head, _, rest = f.partition(marker)
+                value = rest.split("/", 1)[0]
+                parts[value] = f"{head}{marker}{value}"
+        return TableFiles(schema, parts)
+
+    def publish(self, tables: dict[str, "TableFiles"]) -> str:
+        """Commit a manifest for ``tables``; returns the new version id."""
+        version = self._stamp()
+        rows = [
+            (version, datetime.now(timezone.utc).replace(tzinfo=None), name, tf.schema, part, path)
+            for name, tf in tables.items()
+            for part, path in (tf.parts.items() if tf.parts else [(None, None)])
+        ]
+        manifest = self.spark.createDataFrame(
+            rows,
+            "version string, published_at timestamp_ntz, table_name string, schema string, "
+            "part string, path string",
         )
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
+        manifest.coalesce(1).write.mode("append").parquet(self.log_path)
+        return version
+
+    def manifest(self, version: str | None = None) -> dict[str, "TableFiles"]:
+        """Tables of ``version`` (default: the latest published one)."""
+        try:
+            log = self.spark.read.parquet(self.log_path)
+        except Exception:
+            return {}
+        if version is None:
+            latest = log.agg(F.max_by("version", "published_at").alias("v")).first()
+            if latest is None or latest["v"] is None:
+                return {}
+            version = latest["v"]
+        out: dict[str, TableFiles] = {}
+        for r in log.where(F.col("version") == version).collect():
+            tf = out.setdefault(r["table_name"], TableFiles(r["schema"], {}))
+            if r["path"] is not None:
+                tf.parts[r["part"]] = r["path"]
+        return out
 
     def current_version(self) -> str | None:
-        """The most recently published version, or None before the first load."""
         try:
             log = self.spark.read.parquet(self.log_path)
         except Exception:
@@ -187,8 +256,32 @@ class Warehouse:
         latest = log.agg(F.max_by("version", "published_at").alias("v")).first()
         return latest["v"] if latest else None
 
+    def read_files(self, tf: "TableFiles", parts: list[str] | None = None) -> DataFrame:
+        """Read the files of a table, optionally only some partitions."""
+        schema = T.StructType.fromJson(json.loads(tf.schema))
+        paths = [p for k, p in tf.parts.items() if parts is None or k in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return (
+            self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+        )
+
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        v = version or self.current_version()
-        if v is None:
-            raise FileNotFoundError(f"nothing published under {self.root}")
-        return self.spark.read.parquet(self.table_path(v, table))
+        tables = self.manifest(version)
+        if table not in tables:
+            raise FileNotFoundError(f"{table} is not published under {self.root}")
+        return self.read_files(tables[table])
+
+
+@dataclass
+class TableFiles:
+    """The files of one table in a version: its schema and folder per partition."""
+
+    schema: str
+    parts: dict[str, str]
+
+    def replace_parts(self, new: "TableFiles", dropped: set[str] | None = None) -> "TableFiles":
+        """These partitions, with those of ``new`` replacing equal ones and ``dropped`` removed."""
+        merged = {k: v for k, v in self.parts.items() if k not in (dropped or set())}
+        merged.update(new.parts)
+        return TableFiles(self.schema, merged)
