@@ -137,14 +137,30 @@ def fact_rejected_encounters(annotated: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(
-    annotated: DataFrame,
+MEASURE_COLUMNS = [
+    "encounter_date_key",
+    "discharge_date_key",
+    "diagnosis_count",
+    "procedure_count",
+    "total_claim_amount",
+    "total_allowed_amount",
+    "length_of_stay_days",
+    "has_billing",
+]
+
+
+def with_measures(
+    base: DataFrame,
     encounter_diagnoses: DataFrame,
     encounter_procedures: DataFrame,
     billing: DataFrame,
+    carry: list[str],
 ) -> DataFrame:
-    """Fact measures for every loadable encounter, without the fact key."""
-    base = _resolved(annotated).where(F.col("encounter_date").isNotNull())
+    """Fact measures of ``base`` encounters (``encounter_date`` / ``discharge_date``) plus ``carry`` columns.
+
+    Child tables are aggregated per encounter before the left joins, so each
+    join meets at most one row per encounter.
+    """
     start, end = day_of("encounter_date"), day_of("discharge_date")
     return (
         base.join(encounter_diagnosis_counts(encounter_diagnoses), "encounter_id", "left")
@@ -154,7 +170,7 @@ def fact_rows(
             "encounter_id",
             date_key(start).alias("encounter_date_key"),
             date_key(end).alias("discharge_date_key"),
-            *_KEY_COLUMNS,
+            *carry,
             F.coalesce(F.col("diagnosis_count"), F.lit(0)).cast("int").alias("diagnosis_count"),
             F.coalesce(F.col("procedure_count"), F.lit(0)).cast("int").alias("procedure_count"),
             F.coalesce(F.col("total_claim_amount"), zero_money()).alias("total_claim_amount"),
@@ -168,6 +184,17 @@ def fact_rows(
     )
 
 
+def fact_rows(
+    annotated: DataFrame,
+    encounter_diagnoses: DataFrame,
+    encounter_procedures: DataFrame,
+    billing: DataFrame,
+) -> DataFrame:
+    """Fact measures for every loadable encounter, without the fact key."""
+    base = _resolved(annotated).where(F.col("encounter_date").isNotNull())
+    return with_measures(base, encounter_diagnoses, encounter_procedures, billing, _KEY_COLUMNS)
+
+
 def key_fact(rows: DataFrame, prior_fact: DataFrame | None = None) -> DataFrame:
     """Attach ``fact_encounter_key``; encounters of ``prior_fact`` keep theirs."""
     prior = None if prior_fact is None else prior_fact.select("encounter_id", "fact_encounter_key")

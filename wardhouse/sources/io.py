@@ -206,7 +206,11 @@ class Warehouse:
         if not partition_by:
             return TableFiles(schema, {"": path})
         parts: dict[str, str] = {}
-        for f in self.spark.read.parquet(path).inputFiles():
+        try:
+            written = self.spark.read.parquet(path).inputFiles()
+        except Exception:  # nothing was written: every partition is empty
+            written = []
+        for f in written:
             marker = f"/{partition_by}="
             if marker in f:
                 head, _, rest = f.partition(marker)
@@ -214,6 +218,17 @@ class Warehouse:
                 parts[value] = f"{head}{marker}{value}"
         return TableFiles(schema, parts)
 
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result once and read it back.
+
+        Used where a job reuses a result several times: the rows are computed
+        once, the plans that read them stay small, and a lost executor
+        recomputes from the staged files instead of the whole lineage.
+        """
+        path = f"{self.root}/_staging/{name}/{self._stamp()}"
+        df.write.mode("error").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def publish(self, tables: dict[str, "TableFiles"]) -> str:
         """Commit a manifest for ``tables``; returns the new version id."""
         version = self._stamp()
