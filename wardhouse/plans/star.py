@@ -9,6 +9,7 @@ checks on what was written and only then publishes the version.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame
@@ -63,10 +64,26 @@ class Star:
         return Star(**values)
 
 
+Persist = Callable[[str, DataFrame], DataFrame]
+
+
+def _lazy(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
 def build_star(
-    sources: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF, prior: Star | None = None
+    sources: dict[str, DataFrame],
+    as_of: dt.date = DEFAULT_AS_OF,
+    prior: Star | None = None,
+    persist: Persist = _lazy,
 ) -> Star:
-    """Star tables over ``sources``; keys of ``prior`` members are kept."""
+    """Star tables over ``sources``; keys of ``prior`` members are kept.
+
+    ``persist(name, df)`` is called on each table in load order (dimensions,
+    fact, bridges, pairs) and its result is what later tables are built
+    from; a loader passes a function that writes the table and reads it
+    back, so every table is computed once.
+    """
     s = sources
 
     def prev(name: str) -> DataFrame | None:
@@ -78,35 +95,42 @@ def build_star(
     patient = D.dim_patient(s["patients"], as_of, prev("dim_patient"))
     diagnosis = D.dim_diagnosis(s["diagnoses"], prev("dim_diagnosis"))
     procedure = D.dim_procedure(s["procedures"], prev("dim_procedure"))
-    encounter_type = D.dim_encounter_type(s["encounters"], prev("dim_encounter_type"))
-    calendar = D.dim_date(s["encounters"], s["billing"], s["encounter_procedures"])
+    dims = {
+        "dim_date": persist("dim_date", D.dim_date(s["encounters"], s["billing"], s["encounter_procedures"])),
+        "dim_patient": persist("dim_patient", patient.rows),
+        "dim_provider": persist("dim_provider", provider.rows),
+        "dim_specialty": persist("dim_specialty", specialty.rows),
+        "dim_department": persist("dim_department", department.rows),
+        "dim_encounter_type": persist(
+            "dim_encounter_type", D.dim_encounter_type(s["encounters"], prev("dim_encounter_type"))
+        ),
+        "dim_diagnosis": persist("dim_diagnosis", diagnosis.rows),
+        "dim_procedure": persist("dim_procedure", procedure.rows),
+    }
 
     annotated = FX.annotate_encounters(
         s["encounters"],
         s["providers"],
-        patient.rows,
-        provider.rows,
-        specialty.rows,
-        department.rows,
-        encounter_type,
+        dims["dim_patient"],
+        dims["dim_provider"],
+        dims["dim_specialty"],
+        dims["dim_department"],
+        dims["dim_encounter_type"],
     )
     rows = FX.fact_rows(annotated, s["encounter_diagnoses"], s["encounter_procedures"], s["billing"])
-    fact = FX.key_fact(rows, prev("fact_encounters"))
-    bridge_dx = FX.bridge_encounter_diagnoses(s["encounter_diagnoses"], fact, diagnosis.rows)
-    bridge_px = FX.bridge_encounter_procedures(s["encounter_procedures"], fact, procedure.rows)
-    pairs = FX.fact_diag_proc_pairs(bridge_dx.rows, bridge_px)
+    fact = persist("fact_encounters", FX.key_fact(rows, prev("fact_encounters")))
+    bridge_dx = FX.bridge_encounter_diagnoses(s["encounter_diagnoses"], fact, dims["dim_diagnosis"])
+    dx = persist("bridge_encounter_diagnoses", bridge_dx.rows)
+    px = persist(
+        "bridge_encounter_procedures",
+        FX.bridge_encounter_procedures(s["encounter_procedures"], fact, dims["dim_procedure"]),
+    )
+    pairs = persist("fact_diag_proc_pairs", FX.fact_diag_proc_pairs(dx, px))
     return Star(
-        dim_date=calendar,
-        dim_patient=patient.rows,
-        dim_provider=provider.rows,
-        dim_specialty=specialty.rows,
-        dim_department=department.rows,
-        dim_encounter_type=encounter_type,
-        dim_diagnosis=diagnosis.rows,
-        dim_procedure=procedure.rows,
+        **dims,
         fact_encounters=fact,
-        bridge_encounter_diagnoses=bridge_dx.rows,
-        bridge_encounter_procedures=bridge_px,
+        bridge_encounter_diagnoses=dx,
+        bridge_encounter_procedures=px,
         fact_diag_proc_pairs=pairs,
         quarantine={
             "specialties": specialty.rejected,
@@ -205,8 +229,13 @@ def load_star_full(
     published.  Returns the star as published.
     """
     prior = read_star(warehouse) if keep_prior_keys and warehouse.current_version() else None
-    star = build_star(sources, as_of, prior)
-    files = write_star(star, warehouse)
+    files: dict[str, TableFiles] = {}
+
+    def persist(name: str, df: DataFrame) -> DataFrame:
+        files[name] = write_table_files(warehouse, name, df)
+        return warehouse.read_files(files[name])
+
+    star = build_star(sources, as_of, prior, persist)
     quarantine = {
         f"_quarantine_{table}": warehouse.write(f"_quarantine_{table}", rejected)
         for table, rejected in star.quarantine.items()
