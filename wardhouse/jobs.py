@@ -22,6 +22,7 @@ from wardhouse.plans import reports as R
 from wardhouse.plans import maintain
 from wardhouse.plans.star import DEFAULT_AS_OF, Star, build_star, load_star_full as _load_star_full
 from wardhouse.sources import ingest
+from wardhouse.streaming import jobs as streams
 from wardhouse.sources.io import Warehouse, new_run_dir, read_all, read_sources
 from wardhouse.sources.schemas import SOURCE_SCHEMAS
 
@@ -286,3 +287,22 @@ def upsert_patient_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     result.rejected.write.mode("error").parquet(f"{run}/quarantine")
     result.rows.write.mode("error").parquet(f"{run}/dim_patient")
     return spark.read.parquet(f"{run}/dim_patient")
+
+
+# ----------------------------------------------------------------- streams
+
+
+def stream_monthly_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_monthly_encounters(spark, source_dir, new_run_dir(spark, "stream-monthly"))
+
+
+def stream_billing_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_billing_totals(spark, source_dir, new_run_dir(spark, "stream-billing"))
+
+
+def stream_patient_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_patient_dimension(spark, source_dir, new_run_dir(spark, "stream-patients"), DEFAULT_AS_OF)
+
+
+def incremental_refresh_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.incremental_refresh_stream(spark, source_dir, new_run_dir(spark, "stream-star"), DEFAULT_AS_OF)
