@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, duck, loaded
 from wardhouse import jobs
+from wardhouse.plans import reports as R
+from wardhouse.sources.io import read_sources
 from wardhouse.plans import quality_sql as QS
 from wardhouse.plans import reference_sql as S
 
@@ -53,9 +55,52 @@ CASES = {
 }
 
 
+# Reports over the star are checked on one loaded star per table set.
+ON_STAR = {
+    "star_monthly_encounters": lambda star, src: R.star_monthly_encounters(star),
+    "star_top_pairs": lambda star, src: R.star_top_pairs(star),
+    "star_readmission_rate": lambda star, src: R.star_readmission_rate(star),
+    "star_revenue": lambda star, src: R.star_revenue(star),
+    "revenue_reconciliation": lambda star, src: R.revenue_reconciliation(
+        R.oltp_revenue(src["billing"], src["encounters"], src["providers"], src["specialties"]), R.star_revenue(star)
+    ),
+    "monthly_encounters_parity": lambda star, src: R.monthly_encounters_parity(
+        R.oltp_monthly_encounters(src["encounters"], src["providers"], src["specialties"]),
+        R.star_monthly_encounters(star),
+    ),
+    "encounters_by_age_group": lambda star, src: R.encounters_by_age_group(star),
+    "provider_workload": lambda star, src: R.provider_workload(star),
+    "department_utilization": lambda star, src: R.department_utilization(star),
+    "fact_encounters": lambda star, src: star.fact_encounters,
+    "bridge_encounter_diagnoses": lambda star, src: star.bridge_encounter_diagnoses,
+    "bridge_encounter_procedures": lambda star, src: star.bridge_encounter_procedures,
+    "fact_diag_proc_pairs": lambda star, src: star.fact_diag_proc_pairs,
+}
+
+_STARS: dict[str, tuple] = {}
+
+
+def _star_for(spark, folder):
+    if folder not in _STARS:
+        src = read_sources(spark, folder)
+        _STARS[folder] = (loaded(spark, src), src)
+    return _STARS[folder]
+
+
+def _run(spark, folder, name):
+    if name in ON_STAR:
+        star, src = _star_for(spark, folder)
+        return ON_STAR[name](star, src)
+    return getattr(jobs, name)(spark, folder)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_small_tables(spark, tiny, name):
-    assert_same(getattr(jobs, name)(spark, tiny), duck(tiny), CASES[name])
+    assert_same(_run(spark, tiny, name), duck(tiny), CASES[name])
+
+
+def test_lazy_star_job_matches(spark, tiny):
+    assert_same(jobs.star_readmission_rate(spark, tiny), duck(tiny), S.STAR_READMISSION_RATE_SQL)
 
 
 ODD = [
@@ -77,7 +122,7 @@ ODD = [
 
 @pytest.mark.parametrize("name", ODD)
 def test_odd_tables(spark, odd, name):
-    assert_same(getattr(jobs, name)(spark, odd), duck(odd), CASES[name])
+    assert_same(_run(spark, odd, name), duck(odd), CASES[name])
 
 
 def test_slow_jobs_match(spark, tiny):
@@ -116,11 +161,8 @@ def test_approximate_reports_within_bounds(spark, tiny):
 def test_star_slice_totals_agree_with_fact(spark, tiny):
     sliced = jobs.star_slice(spark, tiny)
     total = sliced.agg(F.sum("encounters")).first()[0]
-    fact = jobs.fact_encounters(spark, tiny)
-    from wardhouse.plans.star import build_star
-    from wardhouse.sources.io import read_sources
-
-    star = build_star(read_sources(spark, tiny))
+    star, _ = _star_for(spark, tiny)
+    fact = star.fact_encounters
     inpatient = fact.join(star.dim_encounter_type, "encounter_type_key").where(
         F.col("encounter_type_name") == "Inpatient"
     ).count()
