@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same, duck, loaded
 from wardhouse import jobs
 from wardhouse.plans import reports as R
+from wardhouse.plans.facts import BRIDGE_DIAGNOSIS_COLUMNS, BRIDGE_PROCEDURE_COLUMNS
 from wardhouse.sources.io import read_sources
 from wardhouse.plans import quality_sql as QS
 from wardhouse.plans import reference_sql as S
@@ -72,8 +73,12 @@ ON_STAR = {
     "provider_workload": lambda star, src: R.provider_workload(star),
     "department_utilization": lambda star, src: R.department_utilization(star),
     "fact_encounters": lambda star, src: star.fact_encounters,
-    "bridge_encounter_diagnoses": lambda star, src: star.bridge_encounter_diagnoses,
-    "bridge_encounter_procedures": lambda star, src: star.bridge_encounter_procedures,
+    "bridge_encounter_diagnoses": lambda star, src: star.bridge_encounter_diagnoses.select(
+        *BRIDGE_DIAGNOSIS_COLUMNS
+    ),
+    "bridge_encounter_procedures": lambda star, src: star.bridge_encounter_procedures.select(
+        *BRIDGE_PROCEDURE_COLUMNS
+    ),
     "fact_diag_proc_pairs": lambda star, src: star.fact_diag_proc_pairs,
 }
 

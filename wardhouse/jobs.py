@@ -215,11 +215,11 @@ def fact_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bridge_encounter_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir)[1].bridge_encounter_diagnoses
+    return _star(spark, source_dir)[1].bridge_encounter_diagnoses.select(*FX.BRIDGE_DIAGNOSIS_COLUMNS)
 
 
 def bridge_encounter_procedures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir)[1].bridge_encounter_procedures
+    return _star(spark, source_dir)[1].bridge_encounter_procedures.select(*FX.BRIDGE_PROCEDURE_COLUMNS)
 
 
 def fact_diag_proc_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -203,6 +203,12 @@ def key_fact(rows: DataFrame, prior_fact: DataFrame | None = None) -> DataFrame:
     )
 
 
+# Published bridge columns; the encounter's date key rides along only to
+# place bridge rows in the same month partitions as their fact rows.
+BRIDGE_DIAGNOSIS_COLUMNS = ["encounter_id", "diagnosis_id", "diagnosis_sequence", "fact_encounter_key", "diagnosis_key"]
+BRIDGE_PROCEDURE_COLUMNS = ["encounter_id", "procedure_id", "procedure_date_key", "fact_encounter_key", "procedure_key"]
+
+
 def bridge_encounter_diagnoses(
     encounter_diagnoses: DataFrame, fact: DataFrame, dim_diagnosis: DataFrame
 ) -> Split:
@@ -218,9 +224,9 @@ def bridge_encounter_diagnoses(
     )
     rows = (
         links.where(F.col("diagnosis_sequence").isNotNull())
-        .join(fact.select("encounter_id", "fact_encounter_key"), "encounter_id")
+        .join(fact.select("encounter_id", "fact_encounter_key", "encounter_date_key"), "encounter_id")
         .join(F.broadcast(dim_diagnosis.select("diagnosis_id", "diagnosis_key")), "diagnosis_id")
-        .groupBy("encounter_id", "diagnosis_id", "fact_encounter_key", "diagnosis_key")
+        .groupBy("encounter_id", "diagnosis_id", "fact_encounter_key", "diagnosis_key", "encounter_date_key")
         .agg(F.min(F.struct("encounter_diagnosis_id", "diagnosis_sequence")).alias("_first"))
         .select(
             "encounter_id",
@@ -228,6 +234,7 @@ def bridge_encounter_diagnoses(
             F.col("_first.diagnosis_sequence").alias("diagnosis_sequence"),
             "fact_encounter_key",
             "diagnosis_key",
+            "encounter_date_key",
         )
     )
     return Split(rows, rejected)
@@ -238,9 +245,11 @@ def bridge_encounter_procedures(
 ) -> DataFrame:
     """One row per (fact encounter, loaded procedure); date key of the lowest link id."""
     return (
-        encounter_procedures.join(fact.select("encounter_id", "fact_encounter_key"), "encounter_id")
+        encounter_procedures.join(
+            fact.select("encounter_id", "fact_encounter_key", "encounter_date_key"), "encounter_id"
+        )
         .join(F.broadcast(dim_procedure.select("procedure_id", "procedure_key")), "procedure_id")
-        .groupBy("encounter_id", "procedure_id", "fact_encounter_key", "procedure_key")
+        .groupBy("encounter_id", "procedure_id", "fact_encounter_key", "procedure_key", "encounter_date_key")
         .agg(F.min(F.struct("encounter_procedure_id", "procedure_date")).alias("_first"))
         .select(
             "encounter_id",
@@ -248,6 +257,7 @@ def bridge_encounter_procedures(
             date_key(F.col("_first.procedure_date")).alias("procedure_date_key"),
             "fact_encounter_key",
             "procedure_key",
+            "encounter_date_key",
         )
     )
 

@@ -144,12 +144,12 @@ def publish_delete(warehouse: Warehouse, encounter_ids: DataFrame) -> DataFrame:
     after = RF.delete_encounters(prior, ids)
     version = publish_changes(
         warehouse,
-        replaced={
-            "bridge_encounter_diagnoses": after.bridge_encounter_diagnoses,
-            "bridge_encounter_procedures": after.bridge_encounter_procedures,
-            "fact_diag_proc_pairs": after.fact_diag_proc_pairs,
-        },
+        replaced={"fact_diag_proc_pairs": after.fact_diag_proc_pairs},
         fact_deletes=ids,
+        month_rewrites={
+            "bridge_encounter_diagnoses": (None, ids),
+            "bridge_encounter_procedures": (None, ids),
+        },
     )
     return read_star(warehouse, version).fact_diag_proc_pairs.select("diagnosis_id", "procedure_id", "encounter_count")
 

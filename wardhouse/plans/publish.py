@@ -25,7 +25,7 @@ from wardhouse.sources.io import TableFiles, Warehouse
 from wardhouse.sources.schemas import FACT_COLUMNS
 
 
-def affected_months(prior_fact: DataFrame, upserts: DataFrame | None, deletes: DataFrame | None) -> list[str]:
+def affected_months(prior: DataFrame, upserts: DataFrame | None, deletes: DataFrame | None) -> list[str]:
     """Encounter months holding changed rows, before or after the change.
 
     The list is bounded by the number of months in the calendar.
@@ -39,48 +39,61 @@ def affected_months(prior_fact: DataFrame, upserts: DataFrame | None, deletes: D
         d = deletes.select("encounter_id")
         ids = d if ids is None else ids.unionByName(d)
     if ids is not None:
-        parts.append(with_month(prior_fact.join(ids, "encounter_id", "left_semi")).select(FACT_PARTITION))
+        parts.append(with_month(prior.join(ids, "encounter_id", "left_semi")).select(FACT_PARTITION))
     if not parts:
         return []
     months = parts[0]
     for p in parts[1:]:
         months = months.unionByName(p)
-    return sorted(str(r[0]) for r in months.distinct().collect())
+    return sorted(str(r[0]) for r in months.distinct().collect() if r[0] is not None)
 
 
-def rewrite_fact_months(
+def rewrite_months(
     warehouse: Warehouse,
-    fact_files: TableFiles,
+    table: str,
+    files: TableFiles,
     upserts: DataFrame | None = None,
     deletes: DataFrame | None = None,
 ) -> TableFiles:
-    """Fact files with the touched months rewritten: rows upserted or deleted by encounter.
+    """A month-partitioned table with the touched months rewritten.
 
-    Months emptied by deletes drop out of the manifest; untouched months keep
-    their folders.
+    Every row of an encounter in ``upserts`` or ``deletes`` is removed, then
+    the ``upserts`` rows are added.  Months emptied this way drop out of the
+    manifest; untouched months keep their folders.
     """
-    prior = warehouse.read_files(fact_files)
+    prior = warehouse.read_files(files)
     months = affected_months(prior, upserts, deletes)
     if not months:
-        return fact_files
-    old = warehouse.read_files(fact_files, parts=months)
+        return files
+    old = warehouse.read_files(files, parts=months)
     drop = None
     if upserts is not None:
         drop = upserts.select("encounter_id")
     if deletes is not None:
         d = deletes.select("encounter_id")
         drop = d if drop is None else drop.unionByName(d)
-    kept = old.join(drop, "encounter_id", "left_anti").select(*FACT_COLUMNS)
-    new = kept if upserts is None else kept.unionByName(upserts.select(*FACT_COLUMNS))
-    written = write_table_files(warehouse, "fact_encounters", new)
-    return fact_files.replace_parts(written, dropped=set(months))
+    columns = old.columns
+    kept = old.join(drop, "encounter_id", "left_anti").select(*columns)
+    new = kept if upserts is None else kept.unionByName(upserts.select(*columns))
+    written = write_table_files(warehouse, table, new)
+    return files.replace_parts(written, dropped=set(months))
+
+
+def rewrite_fact_months(
+    warehouse: Warehouse,
+    fact_files: TableFiles,
+    upserts: DataFrame | None = None,
+    deletes: DataFrame | None = None,
+) -> TableFiles:
+    """Fact files with the touched months rewritten (see :func:`rewrite_months`)."""
+    cols = None if upserts is None else upserts.select(*FACT_COLUMNS)
+    return rewrite_months(warehouse, "fact_encounters", fact_files, cols, deletes)
 
 
 def append_files(warehouse: Warehouse, table: str, files: TableFiles, rows: DataFrame) -> TableFiles:
-    """Files of ``table`` plus one folder holding ``rows``."""
+    """Files of ``table`` plus new folders holding ``rows`` (one per month when partitioned)."""
     written = write_table_files(warehouse, table, rows)
-    key = written.parts[""].rsplit("/", 1)[-1]
-    return TableFiles(files.schema, {**files.parts, key: written.parts[""]})
+    return files.add_parts(written, written.write_id)
 
 
 def publish_changes(
@@ -90,8 +103,13 @@ def publish_changes(
     fact_upserts: DataFrame | None = None,
     fact_deletes: DataFrame | None = None,
     extra: dict[str, DataFrame] | None = None,
+    month_rewrites: dict[str, tuple[DataFrame | None, DataFrame | None]] | None = None,
 ) -> str:
-    """Write the changed tables, check the resulting star and publish it; returns the version."""
+    """Write the changed tables, check the resulting star and publish it; returns the version.
+
+    ``month_rewrites`` maps a month-partitioned table (a bridge) to the
+    (replacement rows, deleted encounters) whose months are rewritten.
+    """
     files = dict(warehouse.manifest())
     if not files:
         raise FileNotFoundError(f"nothing published under {warehouse.root}")
@@ -100,6 +118,8 @@ def publish_changes(
         files["fact_encounters"] = rewrite_fact_months(
             warehouse, files["fact_encounters"], fact_upserts, fact_deletes
         )
+    for name, (ups, dels) in (month_rewrites or {}).items():
+        files[name] = rewrite_months(warehouse, name, files[name], ups, dels)
     for name, df in (replaced or {}).items():
         files[name] = write_table_files(warehouse, name, df)
     for name, df in (appended or {}).items():

@@ -411,11 +411,12 @@ def bridge_links_report(links: BridgeLinks) -> DataFrame:
     return dx.unionByName(px)
 
 
-def replace_encounter_bridges(star: Star, sources: dict[str, DataFrame], encounter_ids: DataFrame) -> Star:
-    """Rebuild the bridge rows of the given encounters from all current links.
+def rebuild_encounter_bridges(star: Star, sources: dict[str, DataFrame], encounter_ids: DataFrame) -> tuple[BridgeLinks, DataFrame]:
+    """Bridge rows of the given encounters rebuilt from all current links, and the adjusted pairs.
 
     Used where the bridges must equal their full-load definition (values of
-    the lowest link id overall), whatever order the links arrived in.
+    the lowest link id overall), whatever order the links arrived in.  The
+    returned rows replace every bridge row of those encounters.
     """
     old_dx = star.bridge_encounter_diagnoses.join(encounter_ids, "encounter_id", "left_semi")
     old_px = star.bridge_encounter_procedures.join(encounter_ids, "encounter_id", "left_semi")
@@ -425,11 +426,7 @@ def replace_encounter_bridges(star: Star, sources: dict[str, DataFrame], encount
     new_dx = FX.bridge_encounter_diagnoses(dx_links, fact, star.dim_diagnosis).rows
     new_px = FX.bridge_encounter_procedures(px_links, fact, star.dim_procedure)
     pairs = _adjust_pairs(star.fact_diag_proc_pairs, _pair_counts(new_dx, new_px), _pair_counts(old_dx, old_px))
-    return star.replace(
-        bridge_encounter_diagnoses=star.bridge_encounter_diagnoses.join(encounter_ids, "encounter_id", "left_anti").unionByName(new_dx),
-        bridge_encounter_procedures=star.bridge_encounter_procedures.join(encounter_ids, "encounter_id", "left_anti").unionByName(new_px),
-        fact_diag_proc_pairs=pairs,
-    )
+    return BridgeLinks(new_dx, new_px), pairs
 
 
 # ----------------------------------------------------------------- deletes

@@ -158,8 +158,9 @@ def write_table_files(warehouse: Warehouse, name: str, df: DataFrame) -> TableFi
 
     The fact is partitioned by encounter month (a month filter reads only
     that month's folder, and incremental jobs rewrite only the months they
-    touch), sorted by date and patient within files.  Bridges are sorted by
-    encounter so row-group statistics prune lookups by encounter.
+    touch), sorted by date and patient within files.  Bridges follow their
+    fact rows into the same month partitions and are sorted by encounter, so
+    row-group statistics prune lookups by encounter.
     """
     if name == "fact_encounters":
         return warehouse.write(
@@ -170,7 +171,9 @@ def write_table_files(warehouse: Warehouse, name: str, df: DataFrame) -> TableFi
             cluster_by="encounter_id",
         )
     if name.startswith("bridge_"):
-        return warehouse.write(name, df, sort_by=["encounter_id"])
+        return warehouse.write(
+            name, with_month(df), partition_by=FACT_PARTITION, sort_by=["encounter_id"], cluster_by="encounter_id"
+        )
     return warehouse.write(name, df)
 
 

@@ -203,8 +203,9 @@ class Warehouse:
         writer.parquet(path)
         # Partition values live in the folder names, not in the files.
         schema = (df.drop(partition_by) if partition_by else df).schema.json()
+        write_id = path.rsplit("/", 1)[-1]
         if not partition_by:
-            return TableFiles(schema, {"": path})
+            return TableFiles(schema, {"": path}, write_id)
         parts: dict[str, str] = {}
         try:
             written = self.spark.read.parquet(path).inputFiles()
@@ -216,7 +217,7 @@ class Warehouse:
                 head, _, rest = f.partition(marker)
                 value = rest.split("/", 1)[0]
                 parts[value] = f"{head}{marker}{value}"
-        return TableFiles(schema, parts)
+        return TableFiles(schema, parts, write_id)
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate result once and read it back.
@@ -274,7 +275,8 @@ class Warehouse:
     def read_files(self, tf: "TableFiles", parts: list[str] | None = None) -> DataFrame:
         """Read the files of a table, optionally only some partitions."""
         schema = T.StructType.fromJson(json.loads(tf.schema))
-        paths = [p for k, p in tf.parts.items() if parts is None or k in parts]
+        wanted = None if parts is None else set(parts)
+        paths = [p for k, p in tf.parts.items() if wanted is None or partition_value(k) in wanted]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return (
@@ -294,9 +296,23 @@ class TableFiles:
 
     schema: str
     parts: dict[str, str]
+    write_id: str = ""
 
     def replace_parts(self, new: "TableFiles", dropped: set[str] | None = None) -> "TableFiles":
         """These partitions, with those of ``new`` replacing equal ones and ``dropped`` removed."""
-        merged = {k: v for k, v in self.parts.items() if k not in (dropped or set())}
+        gone = set(dropped or set()) | {partition_value(k) for k in new.parts}
+        merged = {k: v for k, v in self.parts.items() if partition_value(k) not in gone}
         merged.update(new.parts)
         return TableFiles(self.schema, merged)
+
+    def add_parts(self, new: "TableFiles", tag: str) -> "TableFiles":
+        """These folders plus those of ``new``, which hold additional rows of their partitions."""
+        merged = dict(self.parts)
+        for k, v in new.parts.items():
+            merged[f"{k}@{tag}"] = v
+        return TableFiles(self.schema, merged)
+
+
+def partition_value(part_key: str) -> str:
+    """The partition value of a manifest key (``value`` or ``value@write``)."""
+    return part_key.split("@", 1)[0]

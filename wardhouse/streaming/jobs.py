@@ -333,18 +333,21 @@ def incremental_refresh_stream(
                         for t in ("encounter_diagnoses", "encounter_procedures", "billing"))
         rows = warehouse.stage(FX.key_fact(FX.fact_rows(annotated, dx, px, bill), prior.fact_encounters), "fact_rows")
         fact = prior.fact_encounters.join(rows.select("encounter_id"), "encounter_id", "left_anti").unionByName(rows)
-        star = RF.replace_encounter_bridges(star.replace(fact_encounters=fact), sources, touched)
+        links, pairs = RF.rebuild_encounter_bridges(star.replace(fact_encounters=fact), sources, touched)
+        links = RF.stage_links(links, warehouse.stage)
         publish_changes(
             warehouse,
             replaced={
                 "dim_patient": star.dim_patient,
                 "dim_encounter_type": star.dim_encounter_type,
                 "dim_date": star.dim_date,
-                "bridge_encounter_diagnoses": star.bridge_encounter_diagnoses,
-                "bridge_encounter_procedures": star.bridge_encounter_procedures,
-                "fact_diag_proc_pairs": star.fact_diag_proc_pairs,
+                "fact_diag_proc_pairs": pairs,
             },
             fact_upserts=rows,
+            month_rewrites={
+                "bridge_encounter_diagnoses": (links.diagnoses, touched),
+                "bridge_encounter_procedures": (links.procedures, touched),
+            },
         )
 
     _run_once(_envelope(spark, source_dir, max_files_per_trigger), handle, f"{state_dir}/checkpoint")
