@@ -23,6 +23,7 @@ CASES = {
     "star_top_pairs": S.STAR_TOP_PAIRS_SQL,
     "star_readmission_rate": S.STAR_READMISSION_RATE_SQL,
     "star_revenue": S.STAR_REVENUE_SQL,
+    "readmission_by_age_group": S.READMISSION_BY_AGE_GROUP_SQL,
     "revenue_reconciliation": S.REVENUE_RECONCILIATION_SQL,
     "monthly_encounters_parity": S.MONTHLY_ENCOUNTERS_PARITY_SQL,
     "encounters_by_age_group": S.ENCOUNTERS_BY_AGE_GROUP_SQL,
@@ -62,6 +63,7 @@ ON_STAR = {
     "star_top_pairs": lambda star, src: R.star_top_pairs(star),
     "star_readmission_rate": lambda star, src: R.star_readmission_rate(star),
     "star_revenue": lambda star, src: R.star_revenue(star),
+    "readmission_by_age_group": lambda star, src: R.readmission_by_age_group(star),
     "revenue_reconciliation": lambda star, src: R.revenue_reconciliation(
         R.oltp_revenue(src["billing"], src["encounters"], src["providers"], src["specialties"]), R.star_revenue(star)
     ),

@@ -85,6 +85,10 @@ def star_readmission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.star_readmission_rate(_star(spark, source_dir)[1])
 
 
+def readmission_by_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.readmission_by_age_group(_star(spark, source_dir)[1])
+
+
 def star_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.star_revenue(_star(spark, source_dir)[1])
 

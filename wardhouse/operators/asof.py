@@ -9,9 +9,9 @@ A self-join on a range would be quadratic per key, and a single window per
 key would put a hot key (one patient with millions of visits) into one task.
 Instead the time line is cut into chunks (one day by default):
 
-1. probes and events are unioned and sorted per (key, chunk); a running
-   minimum over later rows gives the first event after the probe inside its
-   own chunk;
+1. probes and the events of chunks that hold a probe are unioned and
+   sorted per (key, chunk); a running minimum over later rows gives the
+   first event after the probe inside its own chunk;
 2. the first event of every non-empty (key, chunk) is aggregated map-side,
    and a running minimum over later chunks of the same key (one row per chunk,
    so bounded by the time span, not the data volume) gives the first event in
@@ -75,7 +75,12 @@ def next_event_after(
         F.col(event_id).alias("_eid"),
         F.lit(None).cast(p.schema["_probe"].dataType).alias("_probe"),
     )
-    unioned = p.unionByName(e).withColumn("_chunk", chunk(F.col("_t")))
+    p = p.withColumn("_chunk", chunk(F.col("_t")))
+    e = e.withColumn("_chunk", chunk(F.col("_t")))
+    probe_chunks = p.select(*by, "_chunk").distinct()
+    # Only events sharing a (key, chunk) with some probe can answer inside a chunk.
+    near = e.join(probe_chunks, [*by, "_chunk"], "left_semi")
+    unioned = p.unionByName(near)
 
     # 1. first later event inside the probe's own chunk.  Descending time with
     # probes before events on equal times keeps the match strictly later.
@@ -89,10 +94,7 @@ def next_event_after(
     ).where(F.col("_kind") == 0)
 
     # 2. first event of any later chunk of the same key.
-    firsts = e.withColumn("_chunk", chunk(F.col("_t"))).groupBy(*by, "_chunk").agg(
-        F.min(F.struct("_t", "_eid")).alias("_first")
-    )
-    probe_chunks = local.select(*by, "_chunk").distinct()
+    firsts = e.groupBy(*by, "_chunk").agg(F.min(F.struct("_t", "_eid")).alias("_first"))
     chunk_rows = firsts.select(*by, "_chunk", F.lit(1).alias("_kind"), "_first").unionByName(
         probe_chunks.select(
             *by,

@@ -327,6 +327,30 @@ def star_readmission_rate(star, days: int = READMISSION_DAYS) -> DataFrame:
     )
 
 
+def readmission_by_age_group(star, days: int = READMISSION_DAYS) -> DataFrame:
+    """Star readmission rate per patient age band: the cohort view of the readmission report.
+
+    Stays and the readmission rule are those of :func:`star_readmission_rate`;
+    the band is the one stored in the patient dimension.
+    """
+    return (
+        star_readmission_flags(star, days)
+        .join(star.dim_patient.select("patient_key", "age_group"), "patient_key")
+        .groupBy("age_group")
+        .agg(
+            F.count_if("readmitted").alias("readmissions"),
+            F.count(F.lit(1)).alias("inpatient_discharges"),
+        )
+        .select(
+            "age_group",
+            "readmissions",
+            "inpatient_discharges",
+            rate_4dp("readmissions", "inpatient_discharges").alias("readmission_rate"),
+        )
+        .orderBy("age_group")
+    )
+
+
 def star_revenue(star) -> DataFrame:
     """Allowed amount of billed fact rows per encounter month and specialty."""
     return (
