@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame
@@ -71,6 +72,19 @@ def _lazy(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def persist_together(persist: Persist, tables: dict[str, DataFrame], workers: int = 8) -> dict[str, DataFrame]:
+    """Persist independent tables as concurrent Spark jobs; returns what later steps read.
+
+    Small tables (dimensions, quarantines) then share the cluster instead of
+    queueing one job at a time.
+    """
+    if persist is _lazy or len(tables) <= 1:
+        return {name: persist(name, df) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tables))) as pool:
+        futures = {name: pool.submit(persist, name, df) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_star(
     sources: dict[str, DataFrame],
     as_of: dt.date = DEFAULT_AS_OF,
@@ -95,18 +109,19 @@ def build_star(
     patient = D.dim_patient(s["patients"], as_of, prev("dim_patient"))
     diagnosis = D.dim_diagnosis(s["diagnoses"], prev("dim_diagnosis"))
     procedure = D.dim_procedure(s["procedures"], prev("dim_procedure"))
-    dims = {
-        "dim_date": persist("dim_date", D.dim_date(s["encounters"], s["billing"], s["encounter_procedures"])),
-        "dim_patient": persist("dim_patient", patient.rows),
-        "dim_provider": persist("dim_provider", provider.rows),
-        "dim_specialty": persist("dim_specialty", specialty.rows),
-        "dim_department": persist("dim_department", department.rows),
-        "dim_encounter_type": persist(
-            "dim_encounter_type", D.dim_encounter_type(s["encounters"], prev("dim_encounter_type"))
-        ),
-        "dim_diagnosis": persist("dim_diagnosis", diagnosis.rows),
-        "dim_procedure": persist("dim_procedure", procedure.rows),
-    }
+    dims = persist_together(
+        persist,
+        {
+            "dim_date": D.dim_date(s["encounters"], s["billing"], s["encounter_procedures"]),
+            "dim_patient": patient.rows,
+            "dim_provider": provider.rows,
+            "dim_specialty": specialty.rows,
+            "dim_department": department.rows,
+            "dim_encounter_type": D.dim_encounter_type(s["encounters"], prev("dim_encounter_type")),
+            "dim_diagnosis": diagnosis.rows,
+            "dim_procedure": procedure.rows,
+        },
+    )
 
     annotated = FX.annotate_encounters(
         s["encounters"],
@@ -120,11 +135,16 @@ def build_star(
     rows = FX.fact_rows(annotated, s["encounter_diagnoses"], s["encounter_procedures"], s["billing"])
     fact = persist("fact_encounters", FX.key_fact(rows, prev("fact_encounters")))
     bridge_dx = FX.bridge_encounter_diagnoses(s["encounter_diagnoses"], fact, dims["dim_diagnosis"])
-    dx = persist("bridge_encounter_diagnoses", bridge_dx.rows)
-    px = persist(
-        "bridge_encounter_procedures",
-        FX.bridge_encounter_procedures(s["encounter_procedures"], fact, dims["dim_procedure"]),
+    bridges = persist_together(
+        persist,
+        {
+            "bridge_encounter_diagnoses": bridge_dx.rows,
+            "bridge_encounter_procedures": FX.bridge_encounter_procedures(
+                s["encounter_procedures"], fact, dims["dim_procedure"]
+            ),
+        },
     )
+    dx, px = bridges["bridge_encounter_diagnoses"], bridges["bridge_encounter_procedures"]
     pairs = persist("fact_diag_proc_pairs", FX.fact_diag_proc_pairs(dx, px))
     return Star(
         **dims,
@@ -239,9 +259,12 @@ def load_star_full(
         return warehouse.read_files(files[name])
 
     star = build_star(sources, as_of, prior, persist)
-    quarantine = {
-        f"_quarantine_{table}": warehouse.write(f"_quarantine_{table}", rejected)
-        for table, rejected in star.quarantine.items()
-    }
+    quarantine: dict[str, TableFiles] = {}
+
+    def quarantine_table(name: str, rejected: DataFrame) -> DataFrame:
+        quarantine[name] = warehouse.write(name, rejected)
+        return rejected
+
+    persist_together(quarantine_table, {f"_quarantine_{t}": df for t, df in star.quarantine.items()})
     version = check_and_publish(warehouse, files, quarantine)
     return read_star(warehouse, version)
