@@ -113,3 +113,31 @@ def test_patient_upsert_replay_and_order(spark, feeds):
     assert _rows(again, again.columns) == _rows(once, once.columns) == _rows(shuffled, shuffled.columns)
     known = dim.select("patient_id", "patient_key")
     assert _rows(once.join(known, ["patient_id", "patient_key"], "left_semi"), ["patient_id"]) == _rows(known, ["patient_id"])
+
+
+def test_nightly_rerun_and_late_claims_replay_change_nothing(spark, feeds, sources):
+    import tempfile
+
+    from wardhouse.plans import maintain
+    from wardhouse.plans.star import load_star_full, read_star
+    from wardhouse.sources.io import Warehouse
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wardhouse-nightly-"))
+    load_star_full(_cut(sources), wh)
+    run_date = dt.date(2024, 7, 15)
+    first = rows_of(maintain.publish_nightly(wh, sources, CUT, run_date, 30))
+    second = rows_of(maintain.publish_nightly(wh, sources, CUT, run_date, 30))
+    assert first == second
+    star = read_star(wh)
+    for name in ("bridge_encounter_diagnoses", "bridge_encounter_procedures", "fact_diag_proc_pairs"):
+        df = getattr(star, name)
+        assert df.count() == df.distinct().count(), name
+
+    once = rows_of(maintain.publish_late_billing(wh, feeds["billing"], feeds["late_claims"]))
+    twice = rows_of(maintain.publish_late_billing(wh, feeds["billing"], feeds["late_claims"]))
+    assert once == twice
+    assert rows_of(read_star(wh).fact_encounters) == rows_of(read_star(wh).fact_encounters.distinct())
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
