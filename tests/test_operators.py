@@ -69,3 +69,19 @@ def test_next_event_after_matches_brute_force(spark):
         later = sorted((t, i) for k, t, i in events if key is not None and k == key and t is not None and t > pt)
         expect = later[0] if later else (None, None)
         assert got[pid] == expect, pid
+
+
+def test_day_level_lookup_without_own_chunk(spark):
+    rng = random.Random(11)
+    base = dt.date(2024, 1, 1)
+    events = [(rng.randint(1, 20), base + dt.timedelta(days=rng.randint(0, 200)), i) for i in range(800)]
+    probes = [(rng.randint(1, 20), base + dt.timedelta(days=rng.randint(0, 200)), p) for p in range(300)]
+    ev = spark.createDataFrame(events, "key long, t date, eid long")
+    pr = spark.createDataFrame(probes, "key long, pt date, pid long")
+    got = {
+        r["pid"]: (r["next_time"], r["next_id"])
+        for r in next_event_after(pr, ev, ["key"], "pt", "t", "eid", search_own_chunk=False).collect()
+    }
+    for key, pt, pid in probes:
+        later = sorted((t, i) for k, t, i in events if k == key and t > pt)
+        assert got[pid] == (later[0] if later else (None, None))

@@ -45,11 +45,14 @@ def next_event_after(
     chunk: Callable[[Column], Column] = day_chunk,
     next_time: str = "next_time",
     next_id: str = "next_id",
+    search_own_chunk: bool = True,
 ) -> DataFrame:
     """Probes with ``next_time`` / ``next_id`` of the first later event (null when none).
 
     Probes and events with a null key or time never match; such probes are
-    returned with null results.
+    returned with null results.  With ``search_own_chunk=False`` step 1 is
+    skipped: right when a chunk is one time unit (whole days chunked by day),
+    since a strictly later event can then never share the probe's chunk.
     """
     payload_cols = probes.columns
     valid = F.lit(True)
@@ -78,20 +81,24 @@ def next_event_after(
     p = p.withColumn("_chunk", chunk(F.col("_t")))
     e = e.withColumn("_chunk", chunk(F.col("_t")))
     probe_chunks = p.select(*by, "_chunk").distinct()
-    # Only events sharing a (key, chunk) with some probe can answer inside a chunk.
-    near = e.join(probe_chunks, [*by, "_chunk"], "left_semi")
-    unioned = p.unionByName(near)
-
-    # 1. first later event inside the probe's own chunk.  Descending time with
-    # probes before events on equal times keeps the match strictly later.
-    w_in = (
-        Window.partitionBy(*by, "_chunk")
-        .orderBy(F.col("_t").desc(), F.col("_kind").asc(), F.col("_eid").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = unioned.withColumn(
-        "_local", F.min(F.when(F.col("_kind") == 1, F.struct("_t", "_eid"))).over(w_in)
-    ).where(F.col("_kind") == 0)
+    pair_type = F.struct(F.col("_t"), F.col("_eid"))
+    if search_own_chunk:
+        # Only events sharing a (key, chunk) with some probe can answer inside a chunk.
+        near = e.join(probe_chunks, [*by, "_chunk"], "left_semi")
+        unioned = p.unionByName(near)
+
+        # 1. first later event inside the probe's own chunk.  Descending time with
+        # probes before events on equal times keeps the match strictly later.
+        w_in = (
+            Window.partitionBy(*by, "_chunk")
+            .orderBy(F.col("_t").desc(), F.col("_kind").asc(), F.col("_eid").desc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        local = unioned.withColumn(
+            "_local", F.min(F.when(F.col("_kind") == 1, pair_type)).over(w_in)
+        ).where(F.col("_kind") == 0)
+    else:
+        local = p.withColumn("_local", F.when(F.lit(False), pair_type))
 
     # 2. first event of any later chunk of the same key.
     firsts = e.groupBy(*by, "_chunk").agg(F.min(F.struct("_t", "_eid")).alias("_first"))

@@ -301,7 +301,9 @@ def star_readmission_flags(star, days: int = READMISSION_DAYS) -> DataFrame:
     events = star.fact_encounters.select(
         "patient_key", key_to_date("encounter_date_key").alias("_day"), F.col("fact_encounter_key").alias("_eid")
     )
-    nxt = next_event_after(stays, events, ["patient_key"], "_out", "_day", "_eid", next_time="_next_day")
+    nxt = next_event_after(
+        stays, events, ["patient_key"], "_out", "_day", "_eid", next_time="_next_day", search_own_chunk=False
+    )
     return nxt.withColumn(
         "readmitted", F.coalesce(F.col("_next_day") <= F.date_add(F.col("_out"), days), F.lit(False))
     )
