@@ -7,7 +7,7 @@ same rows however the range is partitioned.  ``r(k)`` is a draw times ``k``
 rounded to the nearest integer (so 0 and ``k`` get half weight) and a
 reference to a table of ``m`` rows is ``r(m - 1) + 1``.
 
-The value rules are those of the classic sample fill for this schema:
+Value rules (the sample fill of this schema):
 names ``First<id>`` / ``Last<id>``, birth dates 1950-01-01 plus up to 20,000
 days, MRN ``MRN`` plus the id padded to six digits, codes ``D``/``P`` plus the
 id padded to five digits, encounter starts over the 730 days from
