@@ -180,7 +180,7 @@ class Warehouse:
         df: DataFrame,
         partition_by: str | None = None,
         sort_by: list[str] | None = None,
-        files_per_partition: int = 2,
+        files_per_partition: int | None = None,
         cluster_by: str | None = None,
     ) -> "TableFiles":
         """Write ``df`` as new files of ``table`` and describe what was written.
@@ -188,11 +188,17 @@ class Warehouse:
         With ``partition_by`` rows are spread over ``files_per_partition``
         files per partition value by a hash of ``cluster_by`` (so one busy
         partition never lands in one task) and sorted by ``sort_by`` within
-        files, which keeps Parquet row-group statistics selective.
+        files, which keeps Parquet row-group statistics selective.  The
+        default grows with ``spark.sql.shuffle.partitions`` (one eighth of
+        it, at least two), so a cluster sized for the data writes every
+        partition value with many tasks.
         """
         path = f"{self.root}/data/{table}/{self._stamp()}"
         out = df
         if partition_by:
+            if files_per_partition is None:
+                shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+                files_per_partition = max(2, shuffle // 8)
             salt = F.pmod(F.xxhash64(cluster_by or df.columns[0]), F.lit(files_per_partition))
             out = out.repartition(F.col(partition_by), salt)
         if sort_by:
