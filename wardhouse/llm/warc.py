@@ -135,7 +135,7 @@ def write(pages: DataFrame, folder: str, least_repeated: int = LEAST_REPEATED, f
     # What a page refers to travels as a row of its own, just before the page, so html is moved only once.
     rows = revisits.select("page_id", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), F.lit(0).alias("part")).unionByName(
         pages.select(F.col("page_id").cast("long"), F.lit(None).cast("long").alias("refers_to"), F.col("url").cast("string"), F.col("html").cast("string"), F.lit(1).alias("part")))
-    dealt = rows.withColumn("range", range_of("page_id")).repartition(len(bounds) + 1, "range").sortWithinPartitions("range", "page_id", "part", "url", "html")
+    dealt = rows.withColumn("range", range_of("page_id")).repartitionById(len(bounds) + 1, "range").sortWithinPartitions("range", "page_id", "part", "url", "html")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, reference = None, (None, None)
