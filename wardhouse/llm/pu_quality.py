@@ -121,24 +121,30 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(u[best] / p[best], 0.01, 0.99))
 
 
-def _sample(rows: DataFrame, text: str, most: int) -> np.ndarray:
-    """Features of at most ``most`` rows, picked by a hash of the text."""
-    picked = rows.select(F.col(text).alias("text"), F.xxhash64(text, F.lit("sample")).alias("_at")).orderBy("_at").limit(most).repartition("_at")
+def _sample(docs: DataFrame, ids: DataFrame, text: str, key: str, most: int) -> np.ndarray:
+    """Features of the texts of at most ``most`` of ``ids``, picked by hash; other texts don't move."""
+    picked = ids.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key, F.lit("sample")), key).limit(most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays([pa.array(features(part.column("text")).tolist(), pa.list_(pa.float64()))], ["f"])
 
-    found = picked.select("text").mapInArrow(run, "f array<double>").collect()
+    texts = docs.select(key, F.col(text).alias("text")).join(F.broadcast(picked), key, "left_semi").select("text")
+    found = texts.mapInArrow(run, "f array<double>").collect()
     return np.array(sorted(r["f"] for r in found)).reshape(len(found), -1)
 
 
-def trained(trusted: DataFrame, unlabelled: DataFrame, text: str = "text", most: int = LEARNT_FROM) -> Classifier:
-    """A classifier from ``most`` texts each of trusted good and of unlabelled ones."""
-    p, u = _sample(trusted, text, most), _sample(unlabelled, text, most)
-    if not len(p) or not len(u):
-        raise ValueError("learning needs trusted and unlabelled texts")
+def trained(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id", most: int = LEARNT_FROM) -> Classifier:
+    """A classifier learnt from ``docs``, those that ``trusted`` lists by ``key`` being good.
+
+    At most ``most`` ids are drawn of the trusted and of all documents.
+    Without trusted documents among ``docs`` there is nothing to learn from,
+    which is an error.
+    """
+    p, u = _sample(docs, trusted, text, key, most), _sample(docs, docs, text, key, most)
+    if not len(p):
+        raise ValueError("learning needs trusted documents")
     apart = Classifier(np.concatenate([p, u]))
     p, u = apart.binned(p), apart.binned(u)
     odd_p, odd_u = np.arange(len(p)) % 2 == 1, np.arange(len(u)) % 2 == 1

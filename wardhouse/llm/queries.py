@@ -76,8 +76,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learnt from trusted good documents and unlabelled ones."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     learnt = docs.where(~_held_out(F.col("doc_id")))
-    good = read(spark, folder, "labels").where("quality = 1").select("doc_id")
-    model = pu_quality.trained(learnt.join(good, "doc_id", "left_semi"), learnt)
+    good = read(spark, folder, "labels").where("quality = 1").where(~_held_out(F.col("doc_id")))
+    model = pu_quality.trained(learnt, good)
     return pu_quality.scored(docs, model).select(
         "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
