@@ -23,6 +23,8 @@ MAX_SYMBOLS = 10
 MAX_DUP_LINES = 30
 #: A host whose shrunk failure rate is above this loses all its documents.
 HOST_LIMIT = 0.6
+#: Places in which the documents of one host are judged.
+SPREAD = 256
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -105,9 +107,12 @@ def judged(docs: DataFrame, host: str = "source", text: str = "text", host_limit
     (null) form one host.  Repeated rows are judged alike, each on its own.
     """
     ready = staged(measured(docs, text), "quality-measures")
-    refused = host_rates(ready, host).where(F.col("failure_rate") > host_limit).select(F.col("host").alias("_host"), F.lit(True).alias("_refused"))
+    # A host may hold a large share of all documents, so its verdict meets them in SPREAD places.
+    refused = host_rates(ready, host).where(F.col("failure_rate") > host_limit).select(
+        F.col("host").alias("_host"), F.lit(True).alias("_refused"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_place"))
+    dealt = ready.withColumn("_dealt", F.pmod(F.xxhash64(text), F.lit(SPREAD)).cast("int"))
     return (
-        ready.join(refused, ready[host].eqNullSafe(refused["_host"]), "left")
+        dealt.join(refused, dealt[host].eqNullSafe(refused["_host"]) & (dealt["_dealt"] == refused["_place"]), "left")
         .withColumn("kept", ~F.col("base_failed") & F.col("_refused").isNull())
-        .drop("_host", "_refused")
+        .drop("_host", "_refused", "_place", "_dealt")
     )
