@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from glob import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,13 +12,12 @@ from tests.conftest import assert_same, duck, loaded
 from wardhouse import jobs
 from wardhouse.plans import reports as R
 from wardhouse.plans.facts import BRIDGE_DIAGNOSIS_COLUMNS, BRIDGE_PROCEDURE_COLUMNS
-from wardhouse.sources.io import read_sources
+from wardhouse.sources.io import Warehouse, read_sources, workspace_root
 from wardhouse.plans import quality_sql as QS
 from wardhouse.plans import reference_sql as S
 
 CASES = {
     "oltp_monthly_encounters": S.OLTP_MONTHLY_ENCOUNTERS_SQL,
-    "oltp_top_pairs": S.OLTP_TOP_PAIRS_SQL,
     "oltp_readmission_rate": S.OLTP_READMISSION_RATE_SQL,
     "oltp_revenue": S.OLTP_REVENUE_SQL,
     "inpatient_readmission_flags": S.INPATIENT_READMISSION_FLAGS_SQL,
@@ -112,7 +114,6 @@ def test_lazy_star_job_matches(spark, tiny):
 
 ODD = [
     "oltp_monthly_encounters",
-    "oltp_top_pairs",
     "oltp_readmission_rate",
     "oltp_revenue",
     "star_readmission_rate",
@@ -138,31 +139,60 @@ def test_slow_jobs_match(spark, tiny):
     assert_same(jobs.apply_late_billing(spark, tiny), con, S.APPLY_LATE_BILLING_SQL)
 
 
-def test_approximate_reports_within_bounds(spark, tiny):
-    exact = {(r[0], r[1], r[2]): r for r in jobs.oltp_monthly_encounters(spark, tiny).collect()}
-    approx = jobs.approx_monthly_unique_patients(spark, tiny).collect()
-    assert len(approx) == len(exact)
-    for r in approx:
-        e = exact[(r[0], r[1], r[2])]
-        assert r["total_encounters"] == e["total_encounters"]
-        assert abs(r["unique_patients"] - e["unique_patients"]) <= 0.05 * e["unique_patients"]
-
-    top = jobs.oltp_top_pairs(spark, tiny).collect()
-    threshold = top[-1]["encounter_count"]
-    est = jobs.approx_top_pairs(spark, tiny).collect()
-    assert len(est) == len(top)
-    got = {(r[0], r[1]): r[2] for r in est}
-    con = duck(tiny)
-    all_exact = dict(
-        ((a, b), c)
-        for a, b, c in con.execute(S.OLTP_TOP_PAIRS_SQL.replace("LIMIT 20", "")).fetchall()
-    )
-    for pair, estimate in got.items():
-        assert all_exact[pair] >= 0.9 * threshold
-        assert abs(estimate - all_exact[pair]) <= 0.05 * all_exact[pair]
-    for pair, count in all_exact.items():
-        if count > 1.1 * threshold:
-            assert pair in got
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_approximate_patients_within_bounds(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    exact = {r[:3]: r[3:] for r in map(tuple, jobs.oltp_monthly_encounters(spark, folder).collect())}
+    approx = {r[:3]: r[3:] for r in map(tuple, jobs.approx_monthly_unique_patients(spark, folder).collect())}
+    assert approx.keys() == exact.keys()
+    for key, (encounters, patients) in exact.items():
+        assert approx[key][0] == encounters and abs(approx[key][1] - patients) <= 0.05 * patients
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_top_pairs_equal_a_plain_count(spark, data_root, folder):
+    """Both forms of the report against sets of encounters per pair, built row by row."""
+    s = {t: df.collect() for t, df in read_sources(spark, f"{data_root}/{folder}", ["encounter_diagnoses", "diagnoses", "encounter_procedures", "procedures"]).items()}
+    icd = {r["diagnosis_id"]: r["icd10_code"] for r in s["diagnoses"]}
+    cpt = {r["procedure_id"]: r["cpt_code"] for r in s["procedures"]}
+    coded = defaultdict(set)
+    for r in s["encounter_diagnoses"]:
+        if r["encounter_id"] is not None and r["diagnosis_id"] in icd:
+            coded[r["encounter_id"]].add(icd[r["diagnosis_id"]])
+    counts = Counter()
+    for encounter, code in {(r["encounter_id"], cpt[r["procedure_id"]]) for r in s["encounter_procedures"] if r["procedure_id"] in cpt}:
+        counts.update((diagnosis, code) for diagnosis in coded.get(encounter, ()))
+    best = sorted(((*pair, n) for pair, n in counts.items()), key=lambda r: (-r[2], r[0] is None, r[0] or "", r[1] is None, r[1] or ""))[:20]
+    assert [tuple(r) for r in jobs.oltp_top_pairs(spark, f"{data_root}/{folder}").collect()] == best
+    assert [tuple(r) for r in jobs.approx_top_pairs(spark, f"{data_root}/{folder}").collect()] == best
+
+
+def test_star_reports_read_written_tables(spark, tiny):
+    plan = jobs.star_readmission_rate(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("FileScan") < 15
+
+
+def test_rejected_rows_are_quarantined(spark, tiny):
+    folders = f"{workspace_root(spark).removeprefix('file:')}/wardhouse/quarantine/*/diagnoses"
+    before = set(glob(folders))
+    jobs.dim_diagnosis(spark, tiny)
+    (folder,) = set(glob(folders)) - before
+    rejected = spark.read.parquet(folder)
+    source = read_sources(spark, tiny, ["diagnoses"])["diagnoses"]
+    assert rejected.count() == source.where("icd10_code is null or icd10_description is null").count() > 0
+    assert rejected.where("reason is null").count() == 0
+
+
+def test_damaged_log_is_an_error_not_an_empty_warehouse(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.current_version() is None and warehouse.manifest() == {}
+    log = tmp_path / warehouse.log_path.removeprefix(f"{tmp_path}/")
+    log.mkdir(parents=True)
+    (log / "part-0.parquet").write_text("damaged for the test")
+    with pytest.raises(Exception):
+        warehouse.manifest()
+    with pytest.raises(Exception):
+        warehouse.current_version()
 
 
 def test_star_slice_totals_agree_with_fact(spark, tiny):

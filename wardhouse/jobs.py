@@ -20,16 +20,34 @@ from wardhouse.plans import quality as Q
 from wardhouse.plans import refresh as RF
 from wardhouse.plans import reports as R
 from wardhouse.plans import maintain
-from wardhouse.plans.star import DEFAULT_AS_OF, Star, build_star, load_star_full as _load_star_full
+from wardhouse.plans.star import DEFAULT_AS_OF, STAR_TABLES, Star, build_star, load_star_full as _load_star_full, write_table_files
 from wardhouse.sources import ingest
 from wardhouse.streaming import jobs as streams
 from wardhouse.sources.io import Warehouse, new_run_dir, read_all, read_sources
 from wardhouse.sources.schemas import SOURCE_SCHEMAS
 
 
-def _star(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> tuple[dict[str, DataFrame], Star]:
+#: What most reports read; the bridges and the pairs are written only for those that need them.
+FACT_AND_DIMENSIONS = frozenset(t for t in STAR_TABLES if t.startswith("dim_")) | {"fact_encounters"}
+
+
+def _star(
+    spark: SparkSession, source_dir: str, tables: frozenset[str] = FACT_AND_DIMENSIONS, as_of: dt.date = DEFAULT_AS_OF
+) -> tuple[dict[str, DataFrame], Star]:
+    """The sources, and a star whose ``tables`` are each written once, as a full load lays them out, and read back."""
     src = read_sources(spark, source_dir)
-    return src, build_star(src, as_of)
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        return warehouse.read_files(write_table_files(warehouse, name, df)) if name in tables else df
+
+    return src, build_star(src, as_of, persist=written)
+
+
+def _accepted(spark: SparkSession, table: str, loaded: D.Split) -> DataFrame:
+    """The accepted rows of a dimension; the others go to a quarantine folder with their reason."""
+    loaded.rejected.write.mode("error").parquet(f"{new_run_dir(spark, 'quarantine')}/{table}")
+    return loaded.rows
 
 
 # ------------------------------------------------------------ source reports
@@ -78,7 +96,7 @@ def star_monthly_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_top_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.star_top_pairs(_star(spark, source_dir)[1])
+    return R.star_top_pairs(_star(spark, source_dir, frozenset(STAR_TABLES))[1])
 
 
 def star_readmission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,27 +154,27 @@ def dim_encounter_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.dim_specialty(read_sources(spark, source_dir, ["specialties"])["specialties"]).rows
+    return _accepted(spark, "specialties", D.dim_specialty(read_sources(spark, source_dir, ["specialties"])["specialties"]))
 
 
 def dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.dim_department(read_sources(spark, source_dir, ["departments"])["departments"]).rows
+    return _accepted(spark, "departments", D.dim_department(read_sources(spark, source_dir, ["departments"])["departments"]))
 
 
 def dim_provider(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.dim_provider(read_sources(spark, source_dir, ["providers"])["providers"]).rows
+    return _accepted(spark, "providers", D.dim_provider(read_sources(spark, source_dir, ["providers"])["providers"]))
 
 
 def dim_patient(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.dim_patient(read_sources(spark, source_dir, ["patients"])["patients"], DEFAULT_AS_OF).rows
+    return _accepted(spark, "patients", D.dim_patient(read_sources(spark, source_dir, ["patients"])["patients"], DEFAULT_AS_OF))
 
 
 def dim_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.dim_diagnosis(read_sources(spark, source_dir, ["diagnoses"])["diagnoses"]).rows
+    return _accepted(spark, "diagnoses", D.dim_diagnosis(read_sources(spark, source_dir, ["diagnoses"])["diagnoses"]))
 
 
 def dim_procedure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.dim_procedure(read_sources(spark, source_dir, ["procedures"])["procedures"]).rows
+    return _accepted(spark, "procedures", D.dim_procedure(read_sources(spark, source_dir, ["procedures"])["procedures"]))
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,11 +233,15 @@ def fact_rejected_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir)[1].fact_encounters
+    star = _star(spark, source_dir)[1]
+    star.quarantine["encounters"].write.mode("error").parquet(f"{new_run_dir(spark, 'quarantine')}/encounters")
+    return star.fact_encounters
 
 
 def bridge_encounter_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir)[1].bridge_encounter_diagnoses.select(*FX.BRIDGE_DIAGNOSIS_COLUMNS)
+    star = _star(spark, source_dir)[1]
+    star.quarantine["encounter_diagnoses"].write.mode("error").parquet(f"{new_run_dir(spark, 'quarantine')}/encounter_diagnoses")
+    return star.bridge_encounter_diagnoses.select(*FX.BRIDGE_DIAGNOSIS_COLUMNS)
 
 
 def bridge_encounter_procedures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,7 +249,7 @@ def bridge_encounter_procedures(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def fact_diag_proc_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir)[1].fact_diag_proc_pairs
+    return _star(spark, source_dir, frozenset(STAR_TABLES))[1].fact_diag_proc_pairs
 
 
 # ------------------------------------------------------------ checks, audit

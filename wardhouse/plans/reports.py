@@ -51,19 +51,19 @@ def oltp_monthly_encounters(encounters: DataFrame, providers: DataFrame, special
 
 
 def approx_monthly_unique_patients(
-    encounters: DataFrame, providers: DataFrame, specialties: DataFrame, rsd: float = 0.01
+    encounters: DataFrame, providers: DataFrame, specialties: DataFrame, lg_k: int = 14
 ) -> DataFrame:
-    """As :func:`oltp_monthly_encounters` with a HyperLogLog++ distinct-patient estimate.
+    """As :func:`oltp_monthly_encounters` with a HyperLogLog estimate of distinct patients.
 
-    Sketches merge map-side, so the distinct count never shuffles patient ids;
-    ``rsd`` is the relative standard deviation of the estimate.
+    Sketches merge map-side, so the distinct count never shuffles patient ids.
+    A sketch has 2 ** ``lg_k`` cells and is near exact for small groups.
     """
     return (
         encounters.join(_provider_specialty(providers, specialties), "provider_id")
         .groupBy(month_start("encounter_date").alias("month_start"), "specialty_name", "encounter_type")
         .agg(
             F.count(F.lit(1)).alias("total_encounters"),
-            F.approx_count_distinct("patient_id", rsd).alias("unique_patients"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", F.lit(lg_k))), F.lit(0)).alias("unique_patients"),
         )
         .orderBy(
             F.col("month_start").asc_nulls_last(),
@@ -73,27 +73,37 @@ def approx_monthly_unique_patients(
     )
 
 
-def _code_pairs(
+def _coded_links(
     encounter_diagnoses: DataFrame, diagnoses: DataFrame, encounter_procedures: DataFrame, procedures: DataFrame
-) -> DataFrame:
-    """Distinct (encounter, icd10_code, cpt_code) combinations of the link tables.
+) -> tuple[DataFrame, DataFrame]:
+    """Distinct (encounter, icd10_code) and (encounter, cpt_code) of the link tables.
 
-    Each side is reduced to distinct (encounter, code) first, so repeated
-    links never multiply the pair fan-out.
+    Each side is distinct before they meet, so repeated links never multiply
+    the pairs.
     """
     dx = (
         encounter_diagnoses.where(F.col("encounter_id").isNotNull())
-        .join(F.broadcast(diagnoses.select("diagnosis_id", "icd10_code")), "diagnosis_id")
+        .join(diagnoses.select("diagnosis_id", "icd10_code"), "diagnosis_id")
         .select("encounter_id", "icd10_code")
         .distinct()
     )
     px = (
         encounter_procedures.where(F.col("encounter_id").isNotNull())
-        .join(F.broadcast(procedures.select("procedure_id", "cpt_code")), "procedure_id")
+        .join(procedures.select("procedure_id", "cpt_code"), "procedure_id")
         .select("encounter_id", "cpt_code")
         .distinct()
     )
-    return dx.join(px, "encounter_id")
+    return dx, px
+
+
+def _top_pairs(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` pairs in the most encounters, for one row per encounter and pair."""
+    return (
+        pairs.groupBy("icd10_code", "cpt_code")
+        .agg(F.count(F.lit(1)).alias("encounter_count"))
+        .orderBy(F.col("encounter_count").desc(), F.col("icd10_code").asc_nulls_last(), F.col("cpt_code").asc_nulls_last())
+        .limit(k)
+    )
 
 
 def oltp_top_pairs(
@@ -104,16 +114,12 @@ def oltp_top_pairs(
     k: int = TOP_K,
 ) -> DataFrame:
     """The ``k`` code pairs co-occurring in the most distinct encounters."""
-    counts = (
-        _code_pairs(encounter_diagnoses, diagnoses, encounter_procedures, procedures)
-        .groupBy("icd10_code", "cpt_code")
-        .agg(F.count(F.lit(1)).alias("encounter_count"))
-    )
-    return counts.orderBy(
-        F.col("encounter_count").desc(),
-        F.col("icd10_code").asc_nulls_last(),
-        F.col("cpt_code").asc_nulls_last(),
-    ).limit(k)
+    dx, px = _coded_links(encounter_diagnoses, diagnoses, encounter_procedures, procedures)
+    return _top_pairs(dx.join(px, "encounter_id"), k)
+
+
+#: Most frequent codes of each kind whose pairs give the bound for the top ``k``.
+HEAD_CODES = 12
 
 
 def approx_top_pairs(
@@ -122,31 +128,27 @@ def approx_top_pairs(
     encounter_procedures: DataFrame,
     procedures: DataFrame,
     k: int = TOP_K,
-    rsd: float = 0.01,
 ) -> DataFrame:
-    """Top ``k`` code pairs by an estimated distinct-encounter count.
+    """Top ``k`` code pairs by distinct encounters without joining all links.
 
-    Links are joined as they come (no de-duplication pass) and each pair
-    keeps a HyperLogLog++ sketch of its encounters, merged map-side, so the
-    (pair, encounter) fan-out is never shuffled or de-duplicated.
+    A pair can't occur in more encounters than either of its codes.  The pairs
+    of the most frequent codes are counted first; the ``k``-th of them bounds
+    what a code must reach, and links of rarer codes are left out of the join.
+    No pair of the true top ``k`` is lost that way, and the counts are exact.
     """
-    dx = encounter_diagnoses.where(F.col("encounter_id").isNotNull()).join(
-        F.broadcast(diagnoses.select("diagnosis_id", "icd10_code")), "diagnosis_id"
-    )
-    px = encounter_procedures.where(F.col("encounter_id").isNotNull()).join(
-        F.broadcast(procedures.select("procedure_id", "cpt_code")), "procedure_id"
-    )
-    counts = (
-        dx.select("encounter_id", "icd10_code")
-        .join(px.select("encounter_id", "cpt_code"), "encounter_id")
-        .groupBy("icd10_code", "cpt_code")
-        .agg(F.approx_count_distinct("encounter_id", rsd).alias("encounter_count"))
-    )
-    return counts.orderBy(
-        F.col("encounter_count").desc(),
-        F.col("icd10_code").asc_nulls_last(),
-        F.col("cpt_code").asc_nulls_last(),
-    ).limit(k)
+    dx, px = _coded_links(encounter_diagnoses, diagnoses, encounter_procedures, procedures)
+    dx_counts, px_counts = (links.groupBy(code).agg(F.count(F.lit(1)).alias("n")) for links, code in ((dx, "icd10_code"), (px, "cpt_code")))
+
+    def head(links: DataFrame, counts: DataFrame, code: str) -> DataFrame:
+        return links.join(F.broadcast(counts.orderBy(F.col("n").desc(), code).limit(HEAD_CODES).select(code)), code, "left_semi")
+
+    def frequent(links: DataFrame, counts: DataFrame, code: str) -> DataFrame:
+        enough = counts.where(F.col("n") >= bound).select(F.col(code).alias("_code"))
+        return links.join(enough, links[code].eqNullSafe(enough["_code"]), "left_semi")
+
+    first = _top_pairs(head(dx, dx_counts, "icd10_code").join(head(px, px_counts, "cpt_code"), "encounter_id"), k).collect()
+    bound = first[-1]["encounter_count"] if len(first) == k else 0
+    return _top_pairs(frequent(dx, dx_counts, "icd10_code").join(frequent(px, px_counts, "cpt_code"), "encounter_id"), k)
 
 
 def inpatient_readmission_flags(

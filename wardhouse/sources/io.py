@@ -8,7 +8,6 @@ row is committed (see :class:`Warehouse`).
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -24,15 +23,19 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the file system that Spark reads it with.
+
+    Anything but a clear answer, such as a store that can't be reached, is an error.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def table_location(base_dir: str, table: str) -> str:
     """Where a table lives under a folder: ``<dir>/<table>.parquet`` or ``<dir>/<table>``."""
     file_form = f"{base_dir.rstrip('/')}/{table}.parquet"
-    if "://" in base_dir and not base_dir.startswith("file:"):
-        return file_form
-    local = file_form[len("file:") :] if file_form.startswith("file:") else file_form
-    if os.path.exists(local):
-        return file_form
-    return f"{base_dir.rstrip('/')}/{table}"
+    return file_form if path_exists(SparkSession.active(), file_form) else f"{base_dir.rstrip('/')}/{table}"
 
 
 def verify_schema(spark: SparkSession, location: str, schema: T.StructType, table: str) -> None:
@@ -89,6 +92,8 @@ def workspace_root(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         current = tempfile.mkdtemp(prefix="wardhouse-")
@@ -213,16 +218,11 @@ class Warehouse:
         if not partition_by:
             return TableFiles(schema, {"": path}, write_id)
         parts: dict[str, str] = {}
-        try:
-            written = self.spark.read.parquet(path).inputFiles()
-        except Exception:  # nothing was written: every partition is empty
-            written = []
-        for f in written:
-            marker = f"/{partition_by}="
-            if marker in f:
-                head, _, rest = f.partition(marker)
-                value = rest.split("/", 1)[0]
-                parts[value] = f"{head}{marker}{value}"
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        for found in folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder):
+            name = found.getPath().getName()
+            if name.startswith(f"{partition_by}="):
+                parts[name.partition("=")[2]] = f"{path}/{name}"
         return TableFiles(schema, parts, write_id)
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
@@ -254,10 +254,9 @@ class Warehouse:
 
     def manifest(self, version: str | None = None) -> dict[str, "TableFiles"]:
         """Tables of ``version`` (default: the latest published one)."""
-        try:
-            log = self.spark.read.parquet(self.log_path)
-        except Exception:
+        if not path_exists(self.spark, self.log_path):
             return {}
+        log = self.spark.read.parquet(self.log_path)
         if version is None:
             latest = log.agg(F.max_by("version", "published_at").alias("v")).first()
             if latest is None or latest["v"] is None:
@@ -271,10 +270,9 @@ class Warehouse:
         return out
 
     def current_version(self) -> str | None:
-        try:
-            log = self.spark.read.parquet(self.log_path)
-        except Exception:
+        if not path_exists(self.spark, self.log_path):
             return None
+        log = self.spark.read.parquet(self.log_path)
         latest = log.agg(F.max_by("version", "published_at").alias("v")).first()
         return latest["v"] if latest else None
 

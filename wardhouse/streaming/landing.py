@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardhouse.sources.io import table_location
+from wardhouse.sources.io import path_exists, table_location
 
 
 def file_stream(
@@ -56,10 +56,7 @@ class LandingLog:
         return f"{self.root}/_commits"
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._log)
-        except Exception:
-            return None
+        return self.spark.read.parquet(self._log) if path_exists(self.spark, self._log) else None
 
     def committed(self, batch_id: int) -> bool:
         log = self._commits()
