@@ -17,6 +17,7 @@ from wardhouse.plans import quality_sql as QS
 from wardhouse.plans import reference_sql as S
 
 CASES = {
+    "daily_bed_census": S.DAILY_BED_CENSUS_SQL,
     "oltp_monthly_encounters": S.OLTP_MONTHLY_ENCOUNTERS_SQL,
     "oltp_readmission_rate": S.OLTP_READMISSION_RATE_SQL,
     "oltp_revenue": S.OLTP_REVENUE_SQL,
@@ -113,6 +114,7 @@ def test_lazy_star_job_matches(spark, tiny):
 
 
 ODD = [
+    "daily_bed_census",
     "oltp_monthly_encounters",
     "oltp_readmission_rate",
     "oltp_revenue",

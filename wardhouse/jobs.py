@@ -88,6 +88,11 @@ def oltp_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.oltp_revenue(s["billing"], s["encounters"], s["providers"], s["specialties"])
 
 
+def daily_bed_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir, ["encounters", "departments"])
+    return R.daily_bed_census(s["encounters"], s["departments"], DEFAULT_AS_OF - dt.timedelta(days=1))
+
+
 # -------------------------------------------------------------- star reports
 
 

@@ -537,3 +537,26 @@ def star_slice(
     if where is not None:
         f = f.where(where)
     return f.groupBy(*by).agg(*[SLICE_MEASURES[m]().alias(m) for m in measures])
+
+
+def daily_bed_census(encounters: DataFrame, departments: DataFrame, extract_day: dt.date) -> DataFrame:
+    """Beds occupied per department and day, next to its capacity.
+
+    An inpatient stay takes a bed from its first day up to the day before its
+    discharge; one without a discharge through ``extract_day``.  Stays of the
+    same department and days are counted before they are spread over days.
+    """
+    first = F.to_date("encounter_date")
+    last = F.coalesce(F.date_sub(F.to_date("discharge_date"), 1), F.lit(extract_day))
+    stays = (
+        encounters.where((F.col("encounter_type") == "Inpatient") & F.col("encounter_date").isNotNull())
+        .groupBy("department_id", first.alias("first"), last.alias("last")).agg(F.count(F.lit(1)).alias("stays"))
+        .where("first <= last")
+    )
+    beds = (
+        stays.select("department_id", F.explode(F.sequence("first", "last")).alias("census_date"), "stays")
+        .groupBy("department_id", "census_date").agg(F.sum("stays").alias("occupied_beds"))
+    )
+    return beds.join(departments.select("department_id", "department_name", "capacity"), "department_id", "left").select(
+        "department_id", "census_date", "department_name", "capacity", "occupied_beds",
+        (F.col("capacity").cast("long") - F.col("occupied_beds")).alias("free_beds"))
