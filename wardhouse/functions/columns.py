@@ -46,19 +46,14 @@ def completed_years(birth: Column | str, as_of: Column | str | dt.date) -> Colum
     """Completed years from ``birth`` to ``as_of``.
 
     The age rises on the birthday; a 29 February birthday is reached on
-    1 March in common years.  A birth after ``as_of`` gives a negative age,
-    counted toward zero like an interval's year part.
+    1 March in common years.  A birth after ``as_of`` gives a negative age that
+    rises on the birthday too: -1 in the year before birth.
     """
     b = as_col(birth)
     a = as_col(as_of)
     md_b = F.month(b) * 100 + F.dayofmonth(b)
     md_a = F.month(a) * 100 + F.dayofmonth(a)
-    years = F.year(a) - F.year(b)
-    return (
-        F.when(b <= a, years - F.when(md_a < md_b, 1).otherwise(0))
-        .otherwise(years + F.when(md_b < md_a, 1).otherwise(0))
-        .cast("smallint")
-    )
+    return (F.year(a) - F.year(b) - F.when(md_a < md_b, 1).otherwise(0)).cast("smallint")
 
 
 # Age bands of the patient dimension: lower bounds 18, 35, 50 and 65.
@@ -82,10 +77,6 @@ def rate_4dp(numerator: Column | str, denominator: Column | str) -> Column:
     return F.round(n / d, 4).cast("decimal(5,4)")
 
 
-def money(c: Column | str) -> Column:
-    return as_col(c).cast("decimal(12,2)")
-
-
 def zero_money() -> Column:
     return F.lit(0).cast("decimal(12,2)")
 

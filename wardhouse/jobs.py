@@ -23,7 +23,7 @@ from wardhouse.plans import maintain
 from wardhouse.plans.star import DEFAULT_AS_OF, STAR_TABLES, Star, build_star, load_star_full as _load_star_full, write_table_files
 from wardhouse.sources import ingest
 from wardhouse.streaming import jobs as streams
-from wardhouse.sources.io import Warehouse, new_run_dir, read_all, read_sources
+from wardhouse.sources.io import Warehouse, new_run_dir, read_all, read_sources, read_table
 from wardhouse.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -93,6 +93,11 @@ def daily_bed_census(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.daily_bed_census(s["encounters"], s["departments"], DEFAULT_AS_OF - dt.timedelta(days=1))
 
 
+def claim_lag_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = {t: read_table(spark, source_dir, t) for t in ("encounters", "billing", "late_claims")}
+    return R.claim_lag_curve(s["encounters"], RF.effective_claims(s["billing"], s["late_claims"]))
+
+
 # -------------------------------------------------------------- star reports
 
 
@@ -187,16 +192,6 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.dim_date(s["encounters"], s["billing"], s["encounter_procedures"])
 
 
-EARLIER_AS_OF = dt.date(2020, 1, 1)
-
-
-def refresh_patient_ages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ages of a dimension loaded at an earlier date, recomputed at the default date."""
-    patients = read_sources(spark, source_dir, ["patients"])["patients"]
-    earlier = D.dim_patient(patients, EARLIER_AS_OF).rows
-    return D.refresh_patient_ages(earlier, DEFAULT_AS_OF).select("patient_id", "age_years", "age_group")
-
-
 # ------------------------------------------------------------ fact, bridges
 
 
@@ -273,11 +268,18 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile of the sources and feeds, written next to a load version and read back."""
-    profile = Q.profile_tables(read_all(spark, source_dir))
-    path = f"{new_run_dir(spark, 'audit')}/profile"
-    profile.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    """Load the star and write a profile of the sources and feeds as a table of the version loaded from them."""
+    s = read_all(spark, source_dir)
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    _load_star_full({k: s[k] for k in SOURCE_SCHEMAS}, warehouse, DEFAULT_AS_OF)
+    return warehouse.attach(warehouse.current_version(), "_profile", Q.profile_tables(s))
+
+
+def publish_specialty_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star, then publish the scorecard from what was loaded."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    _load_star_full(read_sources(spark, source_dir), warehouse, DEFAULT_AS_OF)
+    return maintain.publish_scorecard(warehouse)
 
 
 # ------------------------------------------------------- loading, refresh
@@ -309,6 +311,15 @@ def apply_late_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintain.publish_late_billing(warehouse, s["billing"], s["late_claims"])
 
 
+def apply_reference_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star, then apply the changes of specialties, departments and providers to it."""
+    src = read_sources(spark, source_dir)
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    _load_star_full(src, warehouse, DEFAULT_AS_OF)
+    feeds = {feed: read_table(spark, source_dir, feed) for feed, _ in RF.REFERENCES.values()}
+    return maintain.publish_reference_updates(warehouse, src, feeds)
+
+
 def upsert_patient_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patient dimension at the default date with every change message applied."""
     s = read_all(spark, source_dir)

@@ -1,4 +1,4 @@
-"""Row selection: first or latest row per key, idempotent insert and upsert.
+"""Row selection: first or latest row per key, idempotent insert.
 
 All per-key choices are aggregates of a struct that leads with the ordering
 columns, so Spark combines them map-side before the shuffle; a hot key costs
@@ -7,7 +7,7 @@ one partial row per task instead of a giant window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -47,25 +47,3 @@ def insert_if_absent(
         target.select(*keys), keys, "left_anti"
     )
     return target.unionByName(new_rows)
-
-
-def new_rows_only(target: DataFrame, incoming: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The rows :func:`insert_if_absent` would add."""
-    return first_per_key(incoming.select(*target.columns), keys, order).join(
-        target.select(*keys), keys, "left_anti"
-    )
-
-
-def upsert(current: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Overwrite rows of ``current`` with ``changes`` on ``keys`` and add new keys.
-
-    ``changes`` must hold at most one row per key and the columns of ``current``.
-    """
-    changed = changes.select(*current.columns)
-    kept = current.join(changed.select(*keys), keys, "left_anti")
-    return kept.unionByName(changed)
-
-
-def null_safe_key(*cols: str) -> Column:
-    """A struct of ``cols`` usable as a grouping or join key where nulls match nulls."""
-    return F.struct(*[F.col(c) for c in cols])

@@ -34,7 +34,15 @@ def _reason_for_nulls(columns: list[str]) -> Column:
     return expr
 
 
-def _split(source: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
+def unloadable(table: str) -> Column:
+    """Why the dimension of specialties, departments or providers can't load a row; null if it can."""
+    if table == "departments":
+        return _reason_for_nulls(["department_name", "floor", "capacity"]).when(
+            (F.col("floor") < -32768) | (F.col("floor") > 32767), F.lit("floor out of range"))
+    return _reason_for_nulls({"specialties": ["specialty_name", "specialty_code"], "providers": ["first_name", "last_name", "credential"]}[table])
+
+
+def split(source: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     tagged = source.withColumn("_reason", reason)
     rows = tagged.where(F.col("_reason").isNull()).drop("_reason")
     rejected = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
@@ -63,7 +71,7 @@ def dim_encounter_type(encounters: DataFrame, prior: DataFrame | None = None) ->
 
 def dim_specialty(specialties: DataFrame, prior: DataFrame | None = None) -> Split:
     """Specialties with a name and a code, copied exactly; same-named ones stay apart."""
-    rows, rejected = _split(specialties, _reason_for_nulls(["specialty_name", "specialty_code"]))
+    rows, rejected = split(specialties, unloadable("specialties"))
     keyed = assign_surrogate_keys(
         rows, ["specialty_id"], "specialty_key", _prior_map(prior, ["specialty_id"], "specialty_key")
     )
@@ -74,11 +82,7 @@ def dim_specialty(specialties: DataFrame, prior: DataFrame | None = None) -> Spl
 
 def dim_department(departments: DataFrame, prior: DataFrame | None = None) -> Split:
     """Departments with name, floor and capacity; floor narrowed to smallint."""
-    reason = (
-        _reason_for_nulls(["department_name", "floor", "capacity"])
-        .when((F.col("floor") < -32768) | (F.col("floor") > 32767), F.lit("floor out of range"))
-    )
-    rows, rejected = _split(departments, reason)
+    rows, rejected = split(departments, unloadable("departments"))
     keyed = assign_surrogate_keys(
         rows,
         ["department_id"],
@@ -99,7 +103,7 @@ def dim_department(departments: DataFrame, prior: DataFrame | None = None) -> Sp
 
 def dim_provider(providers: DataFrame, prior: DataFrame | None = None) -> Split:
     """Providers with names and credential; ``provider_name`` is first, a space, last."""
-    rows, rejected = _split(providers, _reason_for_nulls(["first_name", "last_name", "credential"]))
+    rows, rejected = split(providers, unloadable("providers"))
     keyed = assign_surrogate_keys(
         rows, ["provider_id"], "provider_key", _prior_map(prior, ["provider_id"], "provider_key")
     )
@@ -140,7 +144,7 @@ def with_age(df: DataFrame, as_of: dt.date | Column) -> DataFrame:
 
 def dim_patient(patients: DataFrame, as_of: dt.date, prior: DataFrame | None = None) -> Split:
     """Patients with every required value, copied exactly, with age and band at ``as_of``."""
-    rows, rejected = _split(patients, _reason_for_nulls(PATIENT_REQUIRED))
+    rows, rejected = split(patients, _reason_for_nulls(PATIENT_REQUIRED))
     keyed = assign_surrogate_keys(
         rows, ["patient_id"], "patient_key", _prior_map(prior, ["patient_id"], "patient_key")
     )
@@ -154,7 +158,7 @@ def refresh_patient_ages(dim: DataFrame, as_of: dt.date) -> DataFrame:
 
 def dim_diagnosis(diagnoses: DataFrame, prior: DataFrame | None = None) -> Split:
     """Diagnoses with a code and a description; ids sharing a code stay apart."""
-    rows, rejected = _split(diagnoses, _reason_for_nulls(["icd10_code", "icd10_description"]))
+    rows, rejected = split(diagnoses, _reason_for_nulls(["icd10_code", "icd10_description"]))
     keyed = assign_surrogate_keys(
         rows, ["diagnosis_id"], "diagnosis_key", _prior_map(prior, ["diagnosis_id"], "diagnosis_key")
     )
@@ -165,7 +169,7 @@ def dim_diagnosis(diagnoses: DataFrame, prior: DataFrame | None = None) -> Split
 
 def dim_procedure(procedures: DataFrame, prior: DataFrame | None = None) -> Split:
     """Procedures with a code and a description; ids sharing a code stay apart."""
-    rows, rejected = _split(procedures, _reason_for_nulls(["cpt_code", "cpt_description"]))
+    rows, rejected = split(procedures, _reason_for_nulls(["cpt_code", "cpt_description"]))
     keyed = assign_surrogate_keys(
         rows, ["procedure_id"], "procedure_key", _prior_map(prior, ["procedure_id"], "procedure_key")
     )

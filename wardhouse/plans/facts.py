@@ -64,7 +64,7 @@ def provider_lookup(providers: DataFrame, dim_provider: DataFrame, dim_specialty
         dim_provider.select("provider_id", "provider_key")
         .join(providers.select("provider_id", "specialty_id"), "provider_id", "left")
         .join(
-            F.broadcast(dim_specialty.select("specialty_id", "specialty_key")),
+            dim_specialty.select("specialty_id", "specialty_key"),
             "specialty_id",
             "left",
         )
@@ -90,12 +90,12 @@ def annotate_encounters(
         encounters.join(dim_patient.select("patient_id", "patient_key"), "patient_id", "left")
         .join(lookup, "provider_id", "left")
         .join(
-            F.broadcast(dim_department.select("department_id", "department_key")),
+            dim_department.select("department_id", "department_key"),
             "department_id",
             "left",
         )
         .join(
-            F.broadcast(dim_encounter_type.select("encounter_type_key", "encounter_type_name")),
+            dim_encounter_type.select("encounter_type_key", "encounter_type_name"),
             F.col("encounter_type") == F.col("encounter_type_name"),
             "left",
         )
@@ -225,7 +225,7 @@ def bridge_encounter_diagnoses(
     rows = (
         links.where(F.col("diagnosis_sequence").isNotNull())
         .join(fact.select("encounter_id", "fact_encounter_key", "encounter_date_key"), "encounter_id")
-        .join(F.broadcast(dim_diagnosis.select("diagnosis_id", "diagnosis_key")), "diagnosis_id")
+        .join(dim_diagnosis.select("diagnosis_id", "diagnosis_key"), "diagnosis_id")
         .groupBy("encounter_id", "diagnosis_id", "fact_encounter_key", "diagnosis_key", "encounter_date_key")
         .agg(F.min(F.struct("encounter_diagnosis_id", "diagnosis_sequence")).alias("_first"))
         .select(
@@ -248,7 +248,7 @@ def bridge_encounter_procedures(
         encounter_procedures.join(
             fact.select("encounter_id", "fact_encounter_key", "encounter_date_key"), "encounter_id"
         )
-        .join(F.broadcast(dim_procedure.select("procedure_id", "procedure_key")), "procedure_id")
+        .join(dim_procedure.select("procedure_id", "procedure_key"), "procedure_id")
         .groupBy("encounter_id", "procedure_id", "fact_encounter_key", "procedure_key", "encounter_date_key")
         .agg(F.min(F.struct("encounter_procedure_id", "procedure_date")).alias("_first"))
         .select(

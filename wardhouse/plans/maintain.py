@@ -17,15 +17,30 @@ from pyspark.sql import functions as F
 from wardhouse.plans import dimensions as D
 from wardhouse.plans import refresh as RF
 from wardhouse.plans.publish import publish_changes
-from wardhouse.plans.star import DEFAULT_AS_OF, read_star
+from wardhouse.plans import reports as R
+from wardhouse.plans.star import DEFAULT_AS_OF, HIGH_WATER, Star, high_water_mark, read_star
 from wardhouse.sources.io import Warehouse
 from wardhouse.sources.schemas import FACT_COLUMNS
 
 
-def _high_water(warehouse: Warehouse, value) -> DataFrame:
-    return warehouse.spark.createDataFrame(
-        [(value, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "high_water timestamp_ntz, recorded_at timestamp_ntz",
+def stored_high_water(warehouse: Warehouse) -> dt.datetime:
+    """Up to when the last successful run loaded everything."""
+    return warehouse.read(HIGH_WATER).agg(F.max("high_water")).first()[0]
+
+
+def _publish_added(
+    warehouse: Warehouse, prior: Star, star: Star, sources: dict[str, DataFrame], added: DataFrame, recomputed: DataFrame | None, mark: DataFrame
+) -> str:
+    """Publish ``added`` fact rows with their bridge links and pairs, the grown dimensions and recomputed rows."""
+    with_new = star.replace(fact_encounters=prior.fact_encounters.unionByName(added))
+    links = RF.stage_links(RF.new_bridge_links(with_new, sources, added.select("encounter_id")), warehouse.stage)
+    grown = RF.apply_bridge_links(with_new, links)
+    return publish_changes(
+        warehouse,
+        replaced={**{d: getattr(star, d) for d in RF.GROWING_DIMENSIONS}, "fact_diag_proc_pairs": grown.fact_diag_proc_pairs},
+        appended={"bridge_encounter_diagnoses": links.diagnoses, "bridge_encounter_procedures": links.procedures},
+        fact_upserts=added if recomputed is None else added.unionByName(recomputed),
+        extra={HIGH_WATER: mark},
     )
 
 
@@ -39,21 +54,13 @@ def publish_new_encounters(
 
     Missing dimension members and calendar days are added first, the new
     encounters' bridge links are inserted and the pair aggregate adjusted.
-    The new high-water mark is the latest encounter start in the sources.
+    The new high-water mark is the latest encounter start in the sources, but never in the future.
     """
     prior = read_star(warehouse)
     star, added = RF.load_new_encounters(prior, sources, last_run, as_of, warehouse.stage)
-    with_new = star.replace(fact_encounters=prior.fact_encounters.unionByName(added))
-    links = RF.stage_links(RF.new_bridge_links(with_new, sources, added.select("encounter_id")), warehouse.stage)
-    grown = RF.apply_bridge_links(with_new, links)
-    mark = sources["encounters"].agg(F.max("encounter_date").alias("high_water"))
-    version = publish_changes(
-        warehouse,
-        replaced={**{d: getattr(star, d) for d in RF.GROWING_DIMENSIONS}, "fact_diag_proc_pairs": grown.fact_diag_proc_pairs},
-        appended={"bridge_encounter_diagnoses": links.diagnoses, "bridge_encounter_procedures": links.procedures},
-        fact_upserts=added,
-        extra={"_high_water": mark},
-    )
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    mark = sources["encounters"].agg(F.least(F.max("encounter_date"), now).alias("high_water"))
+    version = _publish_added(warehouse, prior, star, sources, added, None, mark)
     return read_star(warehouse, version).fact_encounters.join(
         prior.fact_encounters.select("encounter_id"), "encounter_id", "left_anti"
     )
@@ -101,7 +108,7 @@ def publish_nightly(
             "bridge_encounter_procedures": result.links.procedures,
         },
         fact_upserts=result.added.unionByName(result.recomputed),
-        extra={"_high_water": _high_water(warehouse, dt.datetime.combine(run_date, dt.time()))},
+        extra={HIGH_WATER: high_water_mark(warehouse, dt.datetime.combine(run_date, dt.time()))},
     )
     return read_star(warehouse, version).fact_encounters
 
@@ -162,3 +169,64 @@ def publish_patient_updates(warehouse: Warehouse, updates: DataFrame, as_of: dt.
         warehouse, replaced={"dim_patient": result.rows}, extra={"_quarantine_patient_updates": result.rejected}
     )
     return read_star(warehouse, version).dim_patient
+
+
+def publish_arrivals(
+    warehouse: Warehouse, sources: dict[str, DataFrame], arrivals: DataFrame, run_date: dt.date, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Take in what arrived from the stored high-water mark up to ``run_date``; returns the fact as published.
+
+    Encounters that arrived since join the fact, however old they are, and
+    those with claims since get new totals.  The run date becomes the new mark
+    in the version that holds the changes, so a failed run leaves the old one.
+    """
+    prior = read_star(warehouse)
+    last = stored_high_water(warehouse)
+    since = F.lit(last).cast("timestamp_ntz")
+    current = RF.arrived_by(sources, arrivals, run_date)
+    arrived = current["encounters"].join(arrivals.where(F.col("arrived_at") >= since), "encounter_id", "left_semi")
+    star, added = RF.add_encounters(prior, current, arrived, as_of, warehouse.stage)
+    billed = current["billing"].where(F.col("claim_date") >= F.lit(last.date())).select("encounter_id")
+    recomputed = warehouse.stage(
+        RF.recompute_fact_rows(prior.fact_encounters.join(billed, "encounter_id", "left_semi"), current), "recomputed_fact_rows")
+    mark = high_water_mark(warehouse, max(last, dt.datetime.combine(run_date, dt.time())))
+    version = _publish_added(warehouse, prior, star, current, added, recomputed, mark)
+    return read_star(warehouse, version).fact_encounters
+
+
+def publish_reference_updates(warehouse: Warehouse, sources: dict[str, DataFrame], feeds: dict[str, DataFrame]) -> DataFrame:
+    """Apply changes of specialties, departments and providers; returns each fact row's references as published."""
+    changes = RF.apply_reference_updates(read_star(warehouse), sources, feeds, warehouse.stage)
+    star, touched = changes.star, changes.touched
+    version = publish_changes(
+        warehouse,
+        replaced={t: getattr(star, t) for t in ("dim_specialty", "dim_department", "dim_provider", "fact_diag_proc_pairs")},
+        fact_upserts=changes.rows,
+        fact_deletes=touched,
+        month_rewrites={
+            "bridge_encounter_diagnoses": (changes.links.diagnoses, touched),
+            "bridge_encounter_procedures": (changes.links.procedures, touched),
+        },
+        extra={f"_quarantine_{feed}": rows for feed, rows in changes.rejected.items()},
+    )
+    return R.encounter_references(read_star(warehouse, version))
+
+
+def publish_patient_ages(warehouse: Warehouse, as_of: dt.date) -> DataFrame:
+    """Rewrite the published patient dimension with ages at ``as_of``; returns it."""
+    version = publish_changes(warehouse, replaced={"dim_patient": D.refresh_patient_ages(read_star(warehouse).dim_patient, as_of)})
+    return read_star(warehouse, version).dim_patient
+
+
+def publish_calendar(warehouse: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
+    """Append the days that current rows need to the published calendar; returns those days."""
+    prior = read_star(warehouse).dim_date
+    added = warehouse.stage(D.extend_dim_date(prior, sources["encounters"], sources["billing"], sources["encounter_procedures"]), "days")
+    publish_changes(warehouse, appended={"dim_date": added})
+    return added
+
+
+def publish_scorecard(warehouse: Warehouse) -> DataFrame:
+    """Write the specialty scorecard of the published star as a table of the same version; returns it."""
+    version = warehouse.current_version()
+    return warehouse.attach(version, "specialty_scorecard", R.specialty_scorecard(read_star(warehouse, version)))

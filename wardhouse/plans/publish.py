@@ -108,12 +108,13 @@ def publish_changes(
     """Write the changed tables, check the resulting star and publish it; returns the version.
 
     ``month_rewrites`` maps a month-partitioned table (a bridge) to the
-    (replacement rows, deleted encounters) whose months are rewritten.
+    (replacement rows, deleted encounters) whose months are rewritten.  The
+    high-water mark and quarantined rows of the version before are carried along.
     """
     files = dict(warehouse.manifest())
     if not files:
         raise FileNotFoundError(f"nothing published under {warehouse.root}")
-    files = {k: v for k, v in files.items() if not k.startswith("_")}
+    prior = dict(files)
     if fact_upserts is not None or fact_deletes is not None:
         files["fact_encounters"] = rewrite_fact_months(
             warehouse, files["fact_encounters"], fact_upserts, fact_deletes
@@ -125,7 +126,7 @@ def publish_changes(
     for name, df in (appended or {}).items():
         files[name] = append_files(warehouse, name, files[name], df)
     side = {name: warehouse.write(name, df) for name, df in (extra or {}).items()}
-    return check_and_publish(warehouse, files, side)
+    return check_and_publish(warehouse, files, side, prior)
 
 
 __all__ = ["publish_changes", "rewrite_fact_months", "append_files", "read_star", "star_from_files"]

@@ -8,7 +8,7 @@ before the shuffle); the per-rule results are unpivoted with ``explode``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import render_text
@@ -131,38 +131,23 @@ def check_foreign_keys(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
-    """Rows, nulls, exact distinct values, min and max (as text) of every column."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        aggs += [
-            F.count(c).alias(f"_n{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
-            F.min(c).alias(f"_lo{i}"),
-            F.max(c).alias(f"_hi{i}"),
-        ]
-    one = df.agg(*aggs)
-    structs = []
-    for i, f in enumerate(df.schema.fields):
+    """Rows, nulls, exact distinct values, min and max (as text) of every column.
+
+    Each column is read on its own and counted by value first, so no row is
+    copied once per column.
+    """
+    frames = []
+    for f in df.schema.fields:
         kind = f.dataType.simpleString()
-        structs.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-                F.col(f"_d{i}").cast("long").alias("distinct_count"),
-                render_text(F.col(f"_lo{i}"), kind).alias("min_value"),
-                render_text(F.col(f"_hi{i}"), kind).alias("max_value"),
-            )
-        )
-    return one.select("_rows", F.explode(F.array(*structs)).alias("_e")).select(
-        F.lit(table).alias("table_name"),
-        F.col("_e.column_name").alias("column_name"),
-        F.col("_rows").cast("long").alias("row_count"),
-        F.col("_e.null_count").cast("long").alias("null_count"),
-        F.col("_e.distinct_count").alias("distinct_count"),
-        F.col("_e.min_value").alias("min_value"),
-        F.col("_e.max_value").alias("max_value"),
-    )
+        counted = df.groupBy(F.col(f.name).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        frames.append(counted.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+            F.count("v").alias("distinct_count"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+        ).select(
+            F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"), "row_count", "null_count", "distinct_count",
+            render_text(F.col("lo"), kind).alias("min_value"), render_text(F.col("hi"), kind).alias("max_value")))
+    return _union_all(frames)
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -191,9 +176,14 @@ def _missing(child: DataFrame, col: str, parent: DataFrame, parent_col: str, nam
     return _count(orphans(child, parent, col, parent_col), name)
 
 
-def star_violations(star) -> DataFrame:
-    """Key, uniqueness, NOT NULL and reference checks of a star (one row per check)."""
+def star_violations(star, whole_fact: DataFrame | None = None) -> DataFrame:
+    """Key, uniqueness, NOT NULL and reference checks of a star (one row per check).
+
+    Where ``star`` holds only some months of the fact and the bridges,
+    ``whole_fact`` is the fact that the bridges refer to.
+    """
     f = star.fact_encounters
+    parent = f if whole_fact is None else whole_fact
     checks = [
         _dups(f, ["fact_encounter_key"], "fact_encounters key unique"),
         _dups(f, ["encounter_id"], "fact_encounters encounter_id unique"),
@@ -227,8 +217,31 @@ def star_violations(star) -> DataFrame:
         _missing(f, "specialty_key", star.dim_specialty, "specialty_key", "fact specialty in dim_specialty"),
         _missing(f, "department_key", star.dim_department, "department_key", "fact department in dim_department"),
         _missing(f, "encounter_type_key", star.dim_encounter_type, "encounter_type_key", "fact type in dim_encounter_type"),
-        _missing(star.bridge_encounter_diagnoses, "fact_encounter_key", f, "fact_encounter_key", "bridge diagnoses in fact"),
-        _missing(star.bridge_encounter_procedures, "fact_encounter_key", f, "fact_encounter_key", "bridge procedures in fact"),
+        _missing(star.bridge_encounter_diagnoses, "fact_encounter_key", parent, "fact_encounter_key", "bridge diagnoses in fact"),
+        _missing(star.bridge_encounter_procedures, "fact_encounter_key", parent, "fact_encounter_key", "bridge procedures in fact"),
         _missing(star.bridge_encounter_procedures, "procedure_date_key", star.dim_date, "date_key", "bridge procedure date in dim_date"),
     ]
     return _union_all(checks)
+
+
+def load_audit_history(warehouse) -> DataFrame:
+    """Row counts of every star table in each published version, next to those of the version before.
+
+    ``verdict`` is first, lost (fewer rows), doubled (twice as many or more) or ok.
+    """
+    spark, folder = warehouse.spark, f"{warehouse.root}/data/_audit"
+    versions = (
+        spark.read.parquet(warehouse.log_path).where("table_name = '_audit'")
+        .select(F.regexp_extract("path", "([^/]+)/?$", 1).alias("write_id"), F.dense_rank().over(Window.orderBy("published_at", "version")).alias("version"))
+    )
+    # An audit is written to a folder of its own; those of loads that were never published match no version.
+    audits = spark.read.schema("table_name string, rows long").option("recursiveFileLookup", "true").parquet(folder).select(
+        F.regexp_extract(F.col("_metadata.file_path"), "/_audit/([^/]+)/", 1).alias("write_id"), "table_name", F.col("rows").alias("row_count"))
+    before = F.lag("row_count").over(Window.partitionBy("table_name").orderBy("version"))
+    return audits.join(versions, "write_id").withColumn("previous_row_count", before).select(
+        "version", "table_name", "row_count", "previous_row_count",
+        (F.col("row_count") - F.col("previous_row_count")).alias("row_change"),
+        F.when(F.col("version") == 1, "first")
+        .when(F.col("row_count") < F.col("previous_row_count"), "lost")
+        .when((F.col("previous_row_count") > 0) & (F.col("row_count") >= 2 * F.col("previous_row_count")), "doubled")
+        .otherwise("ok").alias("verdict"))

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.columns import key_to_date, zero_money
+from wardhouse.functions.columns import key_to_date, month_start, zero_money
 from wardhouse.operators.keys import assign_surrogate_keys
 from wardhouse.operators.rows import first_per_key, latest_per_key
 from wardhouse.plans import dimensions as D
@@ -230,13 +230,51 @@ def load_new_encounters(
     Dimensions and the calendar are extended first; returns the extended
     star (fact still the prior one) and the rows to append.
     """
+    since = F.lit(last_run).cast("timestamp_ntz")
+    return add_encounters(prior, sources, sources["encounters"].where(F.col("encounter_date") >= since), as_of, stage)
+
+
+def add_encounters(
+    prior: Star, sources: dict[str, DataFrame], candidates: DataFrame, as_of: dt.date, stage: Stage = no_stage
+) -> tuple[Star, DataFrame]:
+    """The star with extended dimensions, and fact rows for the ``candidates`` that its fact lacks."""
     grown = extend_dimensions(prior, sources, as_of)
     star = grown.replace(**{d: stage(getattr(grown, d), d) for d in GROWING_DIMENSIONS})
-    since = F.lit(last_run).cast("timestamp_ntz")
-    candidates = sources["encounters"].where(F.col("encounter_date") >= since)
     return star, stage(new_fact_rows(star, sources, candidates), "new_fact_rows")
 
 
+def arrived_by(sources: dict[str, DataFrame], arrivals: DataFrame, day: dt.date) -> dict[str, DataFrame]:
+    """Sources as they had arrived before ``day``.
+
+    Encounters without an arrival time were always there, and so were claims
+    without a date; links come with their encounter.
+    """
+    later = arrivals.where(~F.coalesce(F.col("arrived_at") < F.lit(day).cast("timestamp_ntz"), F.lit(False))).select("encounter_id")
+    out = {t: df.join(later, "encounter_id", "left_anti") if t.startswith("encounter") else df for t, df in sources.items()}
+    out["billing"] = sources["billing"].where(F.col("claim_date").isNull() | (F.col("claim_date") < F.lit(day)))
+    return out
+
+
+def fact_month_plan(
+    prior: Star, sources: dict[str, DataFrame], last_run: dt.datetime | dt.date, run_date: dt.date, days: int, as_of: dt.date, stage: Stage = no_stage
+) -> DataFrame:
+    """The fact months that :func:`nightly_refresh` would rewrite, with the rows there are, recomputed and added."""
+    added = load_new_encounters(prior, sources, last_run, as_of, stage)[1]
+    counted = [
+        (prior.fact_encounters, "prior_rows"),
+        (window_rows(prior.fact_encounters, run_date, days), "recomputed_rows"),
+        (added, "added_rows"),
+    ]
+    names = [name for _, name in counted]
+    parts = [rows.select("encounter_date_key", *[F.lit(int(n == name)).alias(n) for n in names]) for rows, name in counted]
+    return (
+        parts[0].unionByName(parts[1]).unionByName(parts[2])
+        .groupBy(month_start(key_to_date("encounter_date_key")).alias("month_start"))
+        .agg(*[F.sum(n).cast("long").alias(n) for n in names])
+        .where(F.col("recomputed_rows") + F.col("added_rows") > 0)
+    )
+
+
 def recompute_fact_rows(fact_rows: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
     """The given fact rows with every measure recomputed from the current sources.
 
@@ -305,6 +343,62 @@ def nightly_refresh(
     return NightlyResult(star.replace(fact_diag_proc_pairs=stage(star.fact_diag_proc_pairs, "pairs")), added, recomputed, links)
 
 
+# --------------------------------------------------------- reference tables
+
+
+#: Reference tables, with the feed of their changes and their id.
+REFERENCES = {
+    "specialties": ("specialty_updates", "specialty_id"),
+    "departments": ("department_updates", "department_id"),
+    "providers": ("provider_updates", "provider_id"),
+}
+
+
+class ReferenceUpdates(NamedTuple):
+    star: Star
+    touched: DataFrame
+    rows: DataFrame
+    links: "BridgeLinks"
+    rejected: dict[str, DataFrame]
+
+
+def apply_reference_updates(
+    prior: Star, sources: dict[str, DataFrame], feeds: dict[str, DataFrame], stage: Stage = no_stage
+) -> ReferenceUpdates:
+    """The star after changes of specialties, departments and providers.
+
+    Of each id the newest message that its dimension can load replaces the
+    source row, or adds it; the others are rejected with a reason.  Encounters
+    are resolved anew where that can change: those of changed providers, and
+    those that a new specialty or department lets in.
+    """
+    current, latest, rejected = dict(sources), {}, {}
+    for table, (feed, key) in REFERENCES.items():
+        valid, rejected[feed] = D.split(feeds[feed], D.unloadable(table))
+        latest[table] = stage(latest_per_key(valid, [key], ["updated_at"]).select(*sources[table].columns), f"latest_{table}")
+        current[table] = sources[table].join(latest[table].select(key), key, "left_anti").select(*sources[table].columns).unionByName(latest[table])
+    star = prior.replace(
+        dim_specialty=stage(D.dim_specialty(current["specialties"], prior.dim_specialty).rows, "dim_specialty"),
+        dim_department=stage(D.dim_department(current["departments"], prior.dim_department).rows, "dim_department"),
+        dim_provider=stage(D.dim_provider(current["providers"], prior.dim_provider).rows, "dim_provider"),
+    )
+    new_specialties = latest["specialties"].join(prior.dim_specialty, "specialty_id", "left_anti").select("specialty_id")
+    new_departments = latest["departments"].join(prior.dim_department, "department_id", "left_anti").select("department_id")
+    providers = latest["providers"].select("provider_id").unionByName(
+        current["providers"].join(new_specialties, "specialty_id", "left_semi").select("provider_id"))
+    encounters = sources["encounters"]
+    touched = stage(
+        encounters.join(providers, "provider_id", "left_semi").select("encounter_id")
+        .unionByName(encounters.join(new_departments, "department_id", "left_semi").select("encounter_id")).distinct(), "touched")
+    annotated = FX.annotate_encounters(
+        encounters.join(touched, "encounter_id", "left_semi"), current["providers"], star.dim_patient, star.dim_provider,
+        star.dim_specialty, star.dim_department, star.dim_encounter_type)
+    rows = stage(FX.key_fact(FX.fact_rows(annotated, *_scoped_children(sources, touched)), prior.fact_encounters), "fact_rows")
+    fact = prior.fact_encounters.join(touched, "encounter_id", "left_anti").unionByName(rows)
+    links, pairs = rebuild_encounter_bridges(star.replace(fact_encounters=fact), sources, touched)
+    return ReferenceUpdates(star.replace(fact_encounters=fact, fact_diag_proc_pairs=pairs), touched, rows, stage_links(links, stage), rejected)
+
+
 # ----------------------------------------------------------------- bridges
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import key_to_date, month_start, rate_4dp
@@ -26,7 +26,7 @@ READMISSION_DAYS = 30
 def _provider_specialty(providers: DataFrame, specialties: DataFrame) -> DataFrame:
     """provider_id → specialty_name for providers whose specialty exists."""
     return providers.select("provider_id", "specialty_id").join(
-        F.broadcast(specialties.select("specialty_id", "specialty_name")), "specialty_id"
+        specialties.select("specialty_id", "specialty_name"), "specialty_id"
     ).select("provider_id", "specialty_name")
 
 
@@ -222,7 +222,7 @@ def oltp_revenue(billing: DataFrame, encounters: DataFrame, providers: DataFrame
 
 
 def _fact_with(star, *dims: str) -> DataFrame:
-    """The fact joined to the named bounded dimensions (broadcast)."""
+    """The fact joined to the named dimensions."""
     f = star.fact_encounters
     for d in dims:
         if d == "date":
@@ -231,15 +231,15 @@ def _fact_with(star, *dims: str) -> DataFrame:
                 F.col("encounter_date_key") == F.col("date_key"),
             ).drop("date_key")
         elif d == "specialty":
-            f = f.join(F.broadcast(star.dim_specialty.select("specialty_key", "specialty_name")), "specialty_key")
+            f = f.join(star.dim_specialty.select("specialty_key", "specialty_name"), "specialty_key")
         elif d == "encounter_type":
             f = f.join(
-                F.broadcast(star.dim_encounter_type.select("encounter_type_key", "encounter_type_name")),
+                star.dim_encounter_type.select("encounter_type_key", "encounter_type_name"),
                 "encounter_type_key",
             )
         elif d == "department":
             f = f.join(
-                F.broadcast(star.dim_department.select("department_key", "department_id", "department_name", "capacity")),
+                star.dim_department.select("department_key", "department_id", "department_name", "capacity"),
                 "department_key",
             )
         else:
@@ -269,9 +269,9 @@ def star_top_pairs(star, k: int = TOP_K) -> DataFrame:
     """The ``k`` (diagnosis, procedure) pairs with the most fact encounters, by id."""
     return (
         star.fact_diag_proc_pairs.join(
-            F.broadcast(star.dim_diagnosis.select("diagnosis_id", "icd10_code")), "diagnosis_id"
+            star.dim_diagnosis.select("diagnosis_id", "icd10_code"), "diagnosis_id"
         )
-        .join(F.broadcast(star.dim_procedure.select("procedure_id", "cpt_code")), "procedure_id")
+        .join(star.dim_procedure.select("procedure_id", "cpt_code"), "procedure_id")
         .select("diagnosis_id", "procedure_id", "icd10_code", "cpt_code", "encounter_count")
         .orderBy(
             F.col("encounter_count").desc(),
@@ -315,7 +315,7 @@ def star_readmission_rate(star, days: int = READMISSION_DAYS) -> DataFrame:
     """Share of discharged inpatient stays readmitted within ``days`` calendar days, per specialty."""
     return (
         star_readmission_flags(star, days)
-        .join(F.broadcast(star.dim_specialty.select("specialty_key", "specialty_name")), "specialty_key")
+        .join(star.dim_specialty.select("specialty_key", "specialty_name"), "specialty_key")
         .groupBy("specialty_name")
         .agg(
             F.count_if("readmitted").alias("readmissions"),
@@ -331,6 +331,56 @@ def star_readmission_rate(star, days: int = READMISSION_DAYS) -> DataFrame:
     )
 
 
+def specialty_scorecard(star, days: int = READMISSION_DAYS) -> DataFrame:
+    """Volume, patients, readmissions and revenue per specialty and month of the encounter's start.
+
+    Stays and the readmission rule are those of :func:`star_readmission_rate`.
+    """
+    stays = star_readmission_flags(star, days).select("fact_encounter_key", "readmitted")
+    return (
+        _fact_with(star, "date", "specialty").join(stays, "fact_encounter_key", "left")
+        .groupBy("year", "month_number", "specialty_name")
+        .agg(
+            F.count(F.lit(1)).alias("encounters"),
+            F.count_distinct("patient_key").alias("unique_patients"),
+            F.count("readmitted").alias("inpatient_discharges"),
+            F.count_if("readmitted").alias("readmissions"),
+            F.sum("total_allowed_amount").cast("decimal(22,2)").alias("total_allowed_amount"),
+        )
+        .select("year", "month_number", "specialty_name", "encounters", "unique_patients", "inpatient_discharges", "readmissions",
+                rate_4dp("readmissions", "inpatient_discharges").alias("readmission_rate"), "total_allowed_amount")
+    )
+
+
+def encounter_references(star) -> DataFrame:
+    """Provider, specialty and department of every fact row, as its keys name them."""
+    return (
+        star.fact_encounters.select("encounter_id", "provider_key", "specialty_key", "department_key")
+        .join(star.dim_provider.select("provider_key", "provider_id", "provider_name"), "provider_key")
+        .join(star.dim_specialty.select("specialty_key", "specialty_id", "specialty_name"), "specialty_key")
+        .join(star.dim_department.select("department_key", "department_id", "department_name"), "department_key")
+        .drop("provider_key", "specialty_key", "department_key")
+    ).select("encounter_id", "provider_id", "provider_name", "specialty_id", "specialty_name", "department_id", "department_name")
+
+
+def claim_lag_curve(encounters: DataFrame, claims: DataFrame) -> DataFrame:
+    """Claims and revenue by days since the encounter's start, per month of that start, with running totals.
+
+    Counts are summed per lag before the running totals, so a window holds at
+    most one row per day.
+    """
+    start = F.to_date("encounter_date")
+    lags = (
+        claims.where("claim_date is not null").select("encounter_id", "claim_date", "allowed_amount")
+        .join(encounters.where("encounter_date is not null").select("encounter_id", start.alias("_start")), "encounter_id")
+        .groupBy(month_start("_start").alias("month_start"), F.date_diff("claim_date", "_start").alias("lag_days"))
+        .agg(F.count(F.lit(1)).alias("claims"), F.coalesce(F.sum("allowed_amount"), F.lit(0)).cast("decimal(22,2)").alias("allowed_amount"))
+    )
+    so_far = Window.partitionBy("month_start").orderBy("lag_days")
+    return lags.select("*", F.sum("claims").over(so_far).alias("cumulative_claims"),
+                       F.sum("allowed_amount").over(so_far).cast("decimal(22,2)").alias("cumulative_allowed_amount"))
+
+
 def readmission_by_age_group(star, days: int = READMISSION_DAYS) -> DataFrame:
     """Star readmission rate per patient age band: the cohort view of the readmission report.
 
@@ -504,8 +554,6 @@ SLICE_MEASURES = {
     "billed_encounters": lambda: F.count_if("has_billing"),
 }
 
-_BOUNDED_DIMENSIONS = {"dim_date", "dim_specialty", "dim_department", "dim_encounter_type"}
-
 
 def star_slice(
     star,
@@ -530,8 +578,6 @@ def star_slice(
             continue
         dim_key, fact_key = _SLICE_JOIN[table]
         dim = getattr(star, table).select(F.col(dim_key).alias("_k"), *need)
-        if table in _BOUNDED_DIMENSIONS:
-            dim = F.broadcast(dim)
         f = f.join(dim, F.col(fact_key) == F.col("_k")).drop("_k")
         wanted -= set(need)
     if where is not None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.plans import dimensions as D
 from wardhouse.plans import facts as FX
-from wardhouse.sources.io import TableFiles, Warehouse
+from wardhouse.sources.io import TableFiles, Warehouse, partition_value
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
@@ -171,6 +171,7 @@ def with_month(fact: DataFrame) -> DataFrame:
 
 
 FACT_PARTITION = "encounter_month"
+MONTHLY_TABLES = ["fact_encounters", "bridge_encounter_diagnoses", "bridge_encounter_procedures"]
 
 
 def write_table_files(warehouse: Warehouse, name: str, df: DataFrame) -> TableFiles:
@@ -206,6 +207,11 @@ def star_from_files(warehouse: Warehouse, files: dict[str, TableFiles]) -> Star:
     return Star(**{name: warehouse.read_files(files[name]) for name in STAR_TABLES})
 
 
+def changed_months(files: dict[str, TableFiles], prior: dict[str, TableFiles]) -> list[str]:
+    """Months of the fact or a bridge that have folders the ``prior`` version lacks."""
+    return sorted({partition_value(k) for t in MONTHLY_TABLES for k, path in files[t].parts.items() if path not in prior[t].parts.values()})
+
+
 def read_star(warehouse: Warehouse, version: str | None = None) -> Star:
     """The published star (or one named version) as DataFrames."""
     files = warehouse.manifest(version)
@@ -214,6 +220,14 @@ def read_star(warehouse: Warehouse, version: str | None = None) -> Star:
     return star_from_files(warehouse, files)
 
 
+HIGH_WATER = "_high_water"
+
+
+def high_water_mark(warehouse: Warehouse, mark: dt.datetime) -> DataFrame:
+    """The table that tells later runs up to when everything is loaded."""
+    return warehouse.spark.createDataFrame([(mark,)], "high_water timestamp_ntz")
+
+
 class CheckFailed(RuntimeError):
     """A star integrity check found violations; nothing was published."""
 
@@ -222,12 +236,22 @@ def check_and_publish(
     warehouse: Warehouse,
     files: dict[str, TableFiles],
     extra: dict[str, TableFiles] | None = None,
+    prior: dict[str, TableFiles] | None = None,
 ) -> str:
-    """Check the written star, write its audit and publish it as one version."""
+    """Check the written star, write its audit and publish it as one version.
+
+    With the files of a ``prior`` version, which was checked when it was
+    published, only the months that differ from it are read and checked.
+    """
     from wardhouse.plans import quality
 
     written = star_from_files(warehouse, files)
-    bad = quality.star_violations(written).where(F.col("violations") > 0).collect()
+    changed, whole_fact = written, None
+    if prior is not None:
+        months = changed_months(files, prior)
+        changed = written.replace(**{t: warehouse.read_files(files[t], parts=months) for t in MONTHLY_TABLES})
+        whole_fact = written.fact_encounters
+    bad = quality.star_violations(changed, whole_fact).where(F.col("violations") > 0).collect()
     if bad:
         raise CheckFailed(
             "star checks failed: " + ", ".join(f"{r['check_name']}={r['violations']}" for r in bad)
@@ -241,6 +265,7 @@ def load_star_full(
     warehouse: Warehouse,
     as_of: dt.date = DEFAULT_AS_OF,
     keep_prior_keys: bool = True,
+    high_water: dt.date | None = None,
 ) -> Star:
     """Full reload: build, write, check, audit, then publish atomically.
 
@@ -249,7 +274,8 @@ def load_star_full(
     never written.  Rows that break the star's NOT NULL rules are written to
     the quarantine tables of the version.  If any key, uniqueness or
     reference check fails, :class:`CheckFailed` is raised and nothing is
-    published.  Returns the star as published.
+    published.  ``high_water`` is the day up to which the sources are
+    complete; later runs start from it.  Returns the star as published.
     """
     prior = read_star(warehouse) if keep_prior_keys and warehouse.current_version() else None
     files: dict[str, TableFiles] = {}
@@ -266,5 +292,7 @@ def load_star_full(
         return rejected
 
     persist_together(quarantine_table, {f"_quarantine_{t}": df for t, df in star.quarantine.items()})
+    if high_water is not None:
+        quarantine[HIGH_WATER] = warehouse.write(HIGH_WATER, high_water_mark(warehouse, dt.datetime.combine(high_water, dt.time())))
     version = check_and_publish(warehouse, files, quarantine)
     return read_star(warehouse, version)

@@ -109,8 +109,3 @@ def ingest_sources(spark: SparkSession, source_dir: str, out_dir: str) -> DataFr
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def read_ingested(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The typed copies an ingestion published, keyed by table name."""
-    return {t: spark.read.schema(s).parquet(f"{out_dir}/accepted/{t}") for t, s in SOURCE_SCHEMAS.items()}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardhouse.sources.schemas import ALL_SCHEMAS, SOURCE_SCHEMAS
+from wardhouse.sources.schemas import ALL_SCHEMAS, CHANGE_SCHEMAS, SOURCE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -61,7 +61,7 @@ def verify_schema(spark: SparkSession, location: str, schema: T.StructType, tabl
 
 def read_table(spark: SparkSession, base_dir: str, table: str, verify: bool = True) -> DataFrame:
     """Read one source or feed table with its declared schema."""
-    schema = ALL_SCHEMAS[table]
+    schema = (ALL_SCHEMAS | CHANGE_SCHEMAS)[table]
     location = table_location(base_dir, table)
     if verify:
         verify_schema(spark, location, schema, table)
@@ -107,47 +107,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{workspace_root(spark)}/wardhouse/{purpose}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    mode: str = "overwrite",
-    partition_by: list[str] | None = None,
-) -> None:
-    """Create, append to or replace a Parquet table at ``path``.
-
-    ``overwrite`` with ``partition_by`` replaces only the partitions present
-    in ``df`` (dynamic partition overwrite), leaving the others in place.
-    """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
-def write_clustered(
-    df: DataFrame,
-    path: str,
-    partition_by: list[str] | None = None,
-    sort_by: list[str] | None = None,
-    mode: str = "overwrite",
-) -> None:
-    """Lay a table out for its access paths.
-
-    Rows are clustered by the partition columns (one set of files per
-    partition value rather than one per task) and sorted within files by
-    ``sort_by`` so Parquet min/max statistics prune row groups on those
-    columns, the role indexes play in a row store.
-    """
-    out = df
-    if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
-    write_table(out, path, mode=mode, partition_by=partition_by)
-
-
 class Warehouse:
     """Star tables published as versions through an append-only manifest log.
 
@@ -239,8 +198,12 @@ class Warehouse:
     def publish(self, tables: dict[str, "TableFiles"]) -> str:
         """Commit a manifest for ``tables``; returns the new version id."""
         version = self._stamp()
+        self._commit(version, datetime.now(timezone.utc).replace(tzinfo=None), tables)
+        return version
+
+    def _commit(self, version: str, published_at: datetime, tables: dict[str, "TableFiles"]) -> None:
         rows = [
-            (version, datetime.now(timezone.utc).replace(tzinfo=None), name, tf.schema, part, path)
+            (version, published_at, name, tf.schema, part, path)
             for name, tf in tables.items()
             for part, path in (tf.parts.items() if tf.parts else [(None, None)])
         ]
@@ -250,7 +213,20 @@ class Warehouse:
             "part string, path string",
         )
         manifest.coalesce(1).write.mode("append").parquet(self.log_path)
-        return version
+
+    def attach(self, version: str, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a further table of a published version and read it back.
+
+        The version's other tables stay as they are.  A table attached again
+        replaces the earlier one.
+        """
+        log = self.spark.read.parquet(self.log_path).where(F.col("version") == version)
+        published_at = log.agg(F.min("published_at")).first()[0]
+        if published_at is None:
+            raise FileNotFoundError(f"version {version} is not published under {self.root}")
+        files = self.write(name, df)
+        self._commit(version, published_at, {name: files})
+        return self.read_files(files)
 
     def manifest(self, version: str | None = None) -> dict[str, "TableFiles"]:
         """Tables of ``version`` (default: the latest published one)."""
@@ -263,8 +239,10 @@ class Warehouse:
                 return {}
             version = latest["v"]
         out: dict[str, TableFiles] = {}
-        for r in log.where(F.col("version") == version).collect():
+        # Folder names begin with the time of writing: of a table attached twice the later one counts.
+        for r in log.where(F.col("version") == version).orderBy("path").collect():
             tf = out.setdefault(r["table_name"], TableFiles(r["schema"], {}))
+            tf.schema = r["schema"]
             if r["path"] is not None:
                 tf.parts[r["part"]] = r["path"]
         return out

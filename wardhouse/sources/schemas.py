@@ -99,6 +99,16 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
 
 ALL_SCHEMAS: dict[str, T.StructType] = {**SOURCE_SCHEMAS, **FEED_SCHEMAS}
 
+# When encounters reached the extract, and change messages of the reference
+# tables: whole source rows with the time of the change.
+CHANGE_SCHEMAS: dict[str, T.StructType] = {
+    "encounter_arrivals": T.StructType([T.StructField("encounter_id", T.LongType(), True), T.StructField("arrived_at", TS, True)]),
+    **{
+        feed: T.StructType(SOURCE_SCHEMAS[table].fields + [T.StructField("updated_at", TS, True)])
+        for table, feed in [("specialties", "specialty_updates"), ("departments", "department_updates"), ("providers", "provider_updates")]
+    },
+}
+
 
 def primary_key(table: str) -> str:
     """The primary key of a source table is its first column."""

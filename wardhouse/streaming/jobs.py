@@ -85,7 +85,7 @@ def stream_monthly_encounters(
     """
     static = read_sources(spark, source_dir, ["providers", "specialties"])
     lookup = static["providers"].select("provider_id", "specialty_id").join(
-        F.broadcast(static["specialties"].select("specialty_id", "specialty_name")), "specialty_id"
+        static["specialties"].select("specialty_id", "specialty_name"), "specialty_id"
     ).select("provider_id", "specialty_name")
     landing = LandingLog(spark, f"{state_dir}/rows", MONTHLY_ROW)
     results = Warehouse(spark, f"{state_dir}/result")
