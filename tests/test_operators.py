@@ -85,3 +85,11 @@ def test_day_level_lookup_without_own_chunk(spark):
     for key, pt, pid in probes:
         later = sorted((t, i) for k, t, i in events if k == key and t > pt)
         assert got[pid] == (later[0] if later else (None, None))
+
+
+def test_ages_round_down_before_birth_too(spark):
+    from wardhouse.functions.columns import completed_years
+
+    births = [dt.date(2025, 7, 1), dt.date(2025, 1, 1), dt.date(2026, 1, 1), dt.date(2004, 2, 29), dt.date(2000, 1, 2)]
+    days = spark.createDataFrame([(b,) for b in births], "birth date")
+    assert [r[0] for r in days.coalesce(1).select(completed_years("birth", dt.date(2025, 1, 1))).collect()] == [-1, 0, -1, 20, 24]

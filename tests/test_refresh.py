@@ -141,3 +141,51 @@ def test_nightly_rerun_and_late_claims_replay_change_nothing(spark, feeds, sourc
 
 def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
+
+
+def test_two_arrival_runs_equal_a_full_load(spark, tiny, sources):
+    import tempfile
+
+    from wardhouse.plans import maintain
+    from wardhouse.plans.star import load_star_full
+    from wardhouse.sources.io import Warehouse, read_table
+
+    arrivals = read_table(spark, tiny, "encounter_arrivals")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wardhouse-arrivals-"))
+    first, last = dt.date(2024, 10, 1), dt.date(2025, 1, 1)
+    load_star_full(RF.arrived_by(sources, arrivals, first), wh, high_water=first)
+    fact = [maintain.publish_arrivals(wh, sources, arrivals, day) for day in (dt.date(2024, 11, 1), last)][-1]
+    assert maintain.stored_high_water(wh) == dt.datetime(2025, 1, 1)
+    measures = [c for c in FACT_COLUMNS if not c.endswith("_key") or c.endswith("date_key")]
+    assert _rows(fact, measures) == _rows(loaded(spark, RF.arrived_by(sources, arrivals, last)).fact_encounters, measures)
+
+
+def test_reference_updates_equal_a_full_load(spark, sources):
+    import tempfile
+
+    from wardhouse.plans import maintain
+    from wardhouse.plans import reports as R
+    from wardhouse.plans.star import load_star_full
+    from wardhouse.sources.io import Warehouse
+    from wardhouse.sources.schemas import CHANGE_SCHEMAS
+
+    provider = sources["providers"].orderBy("provider_id").first()
+    late, early = dt.datetime(2025, 2, 2), dt.datetime(2025, 2, 1)
+    # Made-up changes: a provider moves to a new specialty; its newest message lacks a name and is refused.
+    messages = {
+        "specialty_updates": [(9001, "Sleep Medicine", "SLP", early)],
+        "department_updates": [],
+        "provider_updates": [(provider["provider_id"], "Ann", "New", "MD", 9001, provider["department_id"], early),
+                             (provider["provider_id"], None, "Newer", "MD", 9001, provider["department_id"], late)],
+    }
+    feeds = {name: spark.createDataFrame(rows, CHANGE_SCHEMAS[name]) for name, rows in messages.items()}
+    changed = dict(sources)
+    changed["specialties"] = sources["specialties"].unionByName(feeds["specialty_updates"].drop("updated_at"))
+    changed["providers"] = sources["providers"].where(F.col("provider_id") != provider["provider_id"]).unionByName(
+        feeds["provider_updates"].where("first_name is not null").drop("updated_at"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wardhouse-references-"))
+    load_star_full(sources, wh)
+    got = maintain.publish_reference_updates(wh, sources, feeds)
+    want = R.encounter_references(loaded(spark, changed))
+    assert _rows(got, got.columns) == _rows(want, got.columns)
+    assert [r["reason"] for r in wh.read("_quarantine_provider_updates").collect()] == ["null first_name"]
