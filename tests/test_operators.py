@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from wardhouse.operators.asof import next_event_after
-from wardhouse.operators.keys import assign_surrogate_keys
+from wardhouse.operators.keys import _bucketed, assign_surrogate_keys
 from wardhouse.operators.rows import first_per_key, insert_if_absent, latest_per_key
 
 
@@ -20,6 +20,14 @@ def test_keys_are_dense_ranks_and_ignore_partitioning(spark):
     assert a == b == {i: n + 1 for n, i in enumerate(sorted(ids))}
 
 
+def test_outliers_and_gaps_leave_key_ranges_even(spark):
+    ids = spark.range(20_000).select(F.when(F.col("id") == 7, 10**15).when(F.col("id") % 2 == 0, F.col("id") + 10**9).otherwise(F.col("id")).alias("id"))
+    sizes = [r["count"] for r in _bucketed(ids, ["id"], 256).groupBy("_bucket").count().collect()]
+    assert len(sizes) > 100 and max(sizes) < 20_000 / 32
+    got = [r["k"] for r in assign_surrogate_keys(ids, ["id"], "k", buckets=256).orderBy("id").collect()]
+    assert got == list(range(1, 20_001))
+
+
 def test_prior_keys_are_kept_and_new_ones_follow(spark):
     prior = spark.createDataFrame([(3, 100), (1, 7)], "id long, k long")
     members = spark.createDataFrame([(i,) for i in [1, 2, 3, 4]], "id long")

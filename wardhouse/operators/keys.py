@@ -6,13 +6,14 @@ new members in natural-key order, so the keys of a load are a pure function
 of its inputs.
 
 The rank is computed without a global sort or a single-partition window:
-integral natural keys are cut into at most ``buckets`` contiguous value
-ranges (from the exact minimum and maximum), each range is numbered by its
-own window, and each range's offset is the running total of the range sizes
-(a table of at most ``buckets`` rows, so broadcasting it is safe at any data
-size).  Since the ranges are contiguous, offset + position is exactly the
-global rank.  Natural keys that are not a single integral column (tiny
-dimensions such as encounter types) use one range.
+integral natural keys are cut into at most ``buckets`` contiguous value ranges,
+each range is numbered by its own window, and each range's offset is the
+running total of the range sizes (a table of at most ``buckets`` rows, so
+broadcasting it is safe at any data size).  Approximate quantiles place the
+ranges, so a few far-off keys or gaps between blocks of keys leave them even.
+Since the ranges are contiguous, offset + position is exactly the global rank,
+wherever they are cut.  Natural keys that are not a single integral column
+(tiny dimensions such as encounter types) use one range.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 1024
 
 _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 
@@ -30,14 +31,13 @@ def _bucketed(df: DataFrame, natural_key: list[str], buckets: int) -> DataFrame:
     if len(natural_key) != 1 or not isinstance(df.schema[natural_key[0]].dataType, _INTEGRAL):
         return df.withColumn("_bucket", F.lit(0).cast("long"))
     k = F.col(natural_key[0]).cast("long")
-    span = df.agg(F.min(k).alias("_lo"), F.max(k).alias("_hi")).select(
-        "_lo", (F.floor((F.col("_hi") - F.col("_lo")) / buckets) + 1).cast("long").alias("_width")
-    )
-    return (
-        df.crossJoin(F.broadcast(span))
-        .withColumn("_bucket", F.floor((k - F.col("_lo")) / F.col("_width")).cast("long"))
-        .drop("_lo", "_width")
-    )
+    cuts = df.agg(F.percentile_approx(k, [i / buckets for i in range(1, buckets)], 4 * buckets).alias("_cuts"))
+    found = df.crossJoin(F.broadcast(cuts)).withColumn("_bucket", F.lit(0))
+    # Binary search for the number of cuts up to the key; places past the last cut are null and never taken.
+    for step in (1 << i for i in reversed(range((buckets - 1).bit_length()))):
+        passed = k >= F.get("_cuts", F.col("_bucket") + (step - 1))
+        found = found.withColumn("_bucket", F.col("_bucket") + F.when(passed, step).otherwise(0))
+    return found.withColumn("_bucket", F.col("_bucket").cast("long")).drop("_cuts")
 
 
 def assign_surrogate_keys(
