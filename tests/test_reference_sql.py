@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 from glob import glob
 
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same, duck, loaded
 from wardhouse import jobs
 from wardhouse.plans import reports as R
+from wardhouse.plans.dimensions import refresh_patient_ages
 from wardhouse.plans.facts import BRIDGE_DIAGNOSIS_COLUMNS, BRIDGE_PROCEDURE_COLUMNS
 from wardhouse.sources.io import Warehouse, read_sources, workspace_root
+from wardhouse.plans.star import DEFAULT_AS_OF
 from wardhouse.plans import quality_sql as QS
 from wardhouse.plans import reference_sql as S
 
@@ -85,6 +88,10 @@ ON_STAR = {
         *BRIDGE_PROCEDURE_COLUMNS
     ),
     "fact_diag_proc_pairs": lambda star, src: star.fact_diag_proc_pairs,
+    # Ages of an earlier day, brought up to date again.
+    "refresh_patient_ages": lambda star, src: refresh_patient_ages(
+        refresh_patient_ages(star.dim_patient, dt.date(2015, 6, 30)), DEFAULT_AS_OF
+    ).select("patient_id", "age_years", "age_group"),
 }
 
 _STARS: dict[str, tuple] = {}
