@@ -57,6 +57,22 @@ def test_shards_are_even_and_numbered_without_gaps(spark, docs, empty):
     assert sharding.pack_shards(empty, 3).count() == 0
 
 
+@pytest.mark.parametrize("table", ["sf0.001", "sf0.01"])
+def test_equal_texts_share_a_shard(spark, data_root, table):
+    rows = sharding.pack_shards(spark.read.parquet(f"{data_root}/{table}/documents.parquet"), 8).toPandas()
+    assert (rows.groupby("text_hash")["shard"].nunique() == 1).all()
+    assert rows.groupby("shard")["size"].sum().between(0.95 * rows["size"].sum() / 8, 1.05 * rows["size"].sum() / 8).all()
+
+
+def test_only_groups_too_large_for_a_shard_are_split():
+    # Four shards of 100 rows: the first group holds 200 rows in ten pieces, the second 80 in four, the rest are single.
+    groups = np.array([0] * 10 + [1] * 4 + list(range(2, 122)))
+    vectors = np.repeat(np.where(groups < 2, 20.0, 1.0)[:, None], 3, axis=1)
+    placed = sharding.pack_whole(vectors, groups, 4)
+    assert len(set(placed[groups == 0])) > 1 and len(set(placed[groups == 1])) == 1
+    assert np.bincount(placed, vectors[:, 0]).tolist() == [100] * 4
+
+
 def test_quality_measures_equal_plain_python(docs, texts, empty):
     for r in host_quality.judged(docs).collect():
         words, text = WORD.findall(texts[r["doc_id"]] or ""), texts[r["doc_id"]] or ""

@@ -4,11 +4,14 @@ This is vector bin packing: every group of equal texts is a vector (bytes,
 tokens, rows), every shard has a capacity in each dimension, and a group goes
 to the shard whose residual capacity has the largest dot product with it.
 Groups are first bundled by size class and text hash, so the packing itself
-looks at a bounded number of bundles, however many rows there are.
+looks at a bounded number of bundles, however many rows there are.  Groups stay
+whole, apart from those without which the shards could not be balanced.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +20,10 @@ from wardhouse.llm.tables import staged
 
 #: Bundles per size class; there is one class for each power of two of a group's bytes.
 BUNDLES_PER_CLASS = 512
-#: A group above this share of one shard's capacity, in any dimension, is split.
-SPLIT_SHARE = 1 / 64
+#: A group above this share of one shard's capacity, in any dimension, is a bundle of its own, in pieces of about this share.
+PIECE_SHARE = 1 / 64
+#: Shards are balanced if none is further than this from its even share, in any dimension.
+UNEVEN = 0.05
 #: Pieces in which rows are numbered, per shard.
 NUMBERING_PIECES = 1024
 
@@ -36,6 +41,39 @@ def pack(vectors: np.ndarray, shards: int) -> np.ndarray:
     return placed
 
 
+def pack_whole(vectors: np.ndarray, groups: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each row of ``vectors``, the same for all rows of a group unless it is too large for that.
+
+    The largest groups are split, as few as leave the shards balanced, or as
+    even as they get with every group split.
+    """
+    _, group = np.unique(groups, return_inverse=True)
+    total = np.maximum(vectors.sum(axis=0), 1)
+    whole = np.zeros((group.max() + 1, vectors.shape[1]))
+    np.add.at(whole, group, vectors)
+    share = (whole / total).max(axis=1)
+    parted = np.flatnonzero(np.bincount(group) > 1)
+    parted = parted[np.argsort(-share[parted], kind="stable")]
+
+    def split(n: int) -> tuple[np.ndarray, float]:
+        """The shards with the ``n`` largest groups split, and how far they are from even."""
+        alone = np.isin(group, parted[:n])
+        _, item = np.unique(np.where(alone, len(whole) + np.arange(len(group)), group), return_inverse=True)
+        items = np.zeros((item.max() + 1, vectors.shape[1]))
+        np.add.at(items, item, vectors)
+        placed = pack(items, shards)[item]
+        loads = np.zeros((shards, vectors.shape[1]))
+        np.add.at(loads, placed, vectors / total)
+        return placed, float(np.abs(loads * shards - 1).max())
+
+    least = int((share[parted] > 1 / shards).sum())
+    placed, uneven = split(least)
+    if uneven <= UNEVEN:
+        return placed
+    allowed = max(UNEVEN, split(len(parted))[1])
+    return split(bisect_left(range(len(parted)), True, lo=least, key=lambda n: split(n)[1] <= allowed))[0]
+
+
 def sized(docs: DataFrame, text: str) -> DataFrame:
     """The id and measures of each row; a null text counts as an empty one."""
     body = F.coalesce(F.col(text), F.lit(""))
@@ -54,8 +92,8 @@ def pack_shards(docs: DataFrame, shards: int, text: str = "text", key: str = "do
     """Add ``size`` (bytes of the text plus 1), ``tokens``, ``text_hash``, ``shard`` and ``slot`` to the
     columns ``docs`` has besides ``text``.
 
-    Equal texts share a shard, unless their group is above SPLIT_SHARE of a
-    shard; then its rows are dealt out by a hash of ``key``.  ``slot`` numbers
+    Equal texts share a shard, unless their group is too large for one shard to
+    hold while all stay balanced; then its rows are dealt out by a hash of ``key``.  ``slot`` numbers
     the rows of a shard from 0 without gaps.  Null and empty texts are one
     group of size-1 rows; repeated rows are packed as often as they occur; an
     empty table gives an empty result.  Columns of ``docs`` with these names are
@@ -65,13 +103,13 @@ def pack_shards(docs: DataFrame, shards: int, text: str = "text", key: str = "do
     totals = narrow.agg(F.sum("size"), F.sum("tokens"), F.count(F.lit(1))).first()
     if not totals[2]:
         return narrow.select("*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
-    limits = [max(1, int(t / shards * SPLIT_SHARE)) for t in totals]
+    limits = [t / shards * PIECE_SHARE for t in totals]
 
     measures = [F.sum("size").alias("g_size"), F.sum("tokens").alias("g_tokens"), F.count(F.lit(1)).alias("g_rows")]
     groups = narrow.groupBy("text_hash").agg(*measures)
     pieces = F.greatest(*(F.ceil(F.col(c) / F.lit(n)) for c, n in zip(("g_size", "g_tokens", "g_rows"), limits)))
     # A large group takes at least 1/64 of a shard in one dimension: there are at most 3 * 64 * shards of them.
-    large = groups.where(pieces > 1).where("g_rows > 1").select("text_hash", pieces.cast("long").alias("_pieces"))
+    large = groups.where(pieces > 1).select("text_hash", F.least(pieces, "g_rows").cast("long").alias("_pieces"))
 
     size_class = F.ceil(F.log2(F.col("size"))).cast("int")
     bundled = (
@@ -80,12 +118,14 @@ def pack_shards(docs: DataFrame, shards: int, text: str = "text", key: str = "do
             "/",
             size_class,
             F.pmod("text_hash", F.lit(BUNDLES_PER_CLASS)),
-            F.when(F.col("_pieces") > 1, F.concat_ws("/", "text_hash", _piece(F.col(key), F.col("_pieces")))),
+            F.when(F.col("_pieces").isNotNull(), F.concat_ws("/", "text_hash", _piece(F.col(key), F.col("_pieces")))),
         ))
         .drop("_pieces")
     )
     bundles = bundled.groupBy("_bundle").agg(*measures).orderBy("_bundle").collect()
-    placed = pack(np.array([[r.g_size, r.g_tokens, r.g_rows] for r in bundles], dtype=float), shards)
+    # The piece is the fourth part of a large group's bundle; the others have two.
+    groups_of = np.array(["/".join(r["_bundle"].split("/")[:3]) for r in bundles])
+    placed = pack_whole(np.array([[r.g_size, r.g_tokens, r.g_rows] for r in bundles], dtype=float), groups_of, shards)
     plan = narrow.sparkSession.createDataFrame([(r["_bundle"], int(s)) for r, s in zip(bundles, placed)], "_bundle string, shard int")
     return numbered(bundled.join(F.broadcast(plan), "_bundle").drop("_bundle"), key)
 
