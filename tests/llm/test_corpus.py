@@ -151,6 +151,19 @@ def test_licenses_are_named(spark, docs, empty):
     assert licenses.licenses(docs).count() == docs.count() and licenses.licenses(empty).count() == 0
 
 
+def test_notices_inside_lines_are_found_with_their_version(spark):
+    # Made-up notices.
+    around = "{} Copyright 2020 Acme. {} More words follow here.".format
+    gpl = "This work is licensed under the GNU {}General Public License, version {}.".format
+    cases = {
+        "All rights reserved.": ["all-rights-reserved"], gpl("", 2): ["GPL-2.0"], gpl("", 3): ["GPL-3.0"], gpl("Lesser ", 3): ["LGPL-3.0"],
+        gpl("Affero ", 3): ["AGPL-3.0"], "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"], "Licensed under the Mozilla Public License, version 2.0.": ["MPL-2.0"],
+        f"{gpl('', 2)} Or else: {gpl('', 3)}": ["GPL-2.0", "GPL-3.0"], " ".join(licenses.PASSAGES["MIT"][0].split()[:-12]): ["MIT"], "All is right.": []}
+    rows = [(i, around(made_up(i, 40), notice)) for i, notice in enumerate(cases)]
+    found = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in licenses.licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scored = queries.score_documents(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()

@@ -65,7 +65,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with a licence text or notice, one row per licence found."""
     found = licenses.licenses(read(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("doc_id", F.inline("licenses"))
+    # The outer form: the other one adds a filter that scans every text a second time.
+    return found.select("doc_id", F.inline_outer("licenses")).where("license is not null")
 
 
 def _held_out(doc_id: Column) -> Column:
