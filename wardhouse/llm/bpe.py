@@ -33,7 +33,7 @@ LEAVES_AT_ONCE = 1 << 15
 NO_PAIR = np.iinfo(np.int64).max
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the vocabulary file: itself, or one from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(plain)]
@@ -45,7 +45,7 @@ class Codec:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        vocab, letters = spec["model"]["vocab"], _byte_letters()
+        vocab, letters = spec["model"]["vocab"], byte_letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.size = max([*vocab.values(), *self.special.values()]) + 1

@@ -12,15 +12,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.llm import bpe, chat, decontaminate, host_quality, jaccard_join, licenses, pii, pu_quality, sharding, warc
-from wardhouse.llm.tables import read
+from wardhouse.llm import alignment, bpe, chat, decontaminate, host_quality, jaccard_join, language, licenses, pii, pu_quality, sharding, warc, whitening
+from wardhouse.llm.tables import read, staged
 from wardhouse.sources.io import new_run_dir
 
 SHARDS = 8
 #: Documents in this fourth of all, by checksum of their id, are kept from learning.
 HELD_OUT = 2
 GOOD_SCORE = 0.7
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def vocabulary_path() -> str:
@@ -100,3 +100,46 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and how many of its words differ."""
     return decontaminate.leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+#: Components returned per vector, and the fixed-point form of vectors, whose sums are exact.
+COMPONENTS, UNIT, OFFSET = 8, 1024, 100_000
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sound vector on the leading components of all, scaled to variance 1, one row per component."""
+    usable = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    fixed = F.transform("embedding", lambda c: F.floor(UNIT * c.cast("double")) + OFFSET)
+    vectors = read(spark, folder, "embeddings").where(usable).select("vec_id", fixed.alias("x"))
+    model = whitening.fitted(vectors, "x")
+    rows = staged(whitening.whitened(vectors, model, COMPONENTS, "x"), "whitened")
+    sums = rows.select(F.posexplode("x").alias("at", "v")).groupBy("at").agg(F.count("v").alias("n"), F.sum("v").alias("s"))
+    # One row each: as many sums as a vector has entries, and one figure for how far the result is from white.
+    totals = sums.agg(F.max("n").alias("n"), F.transform(F.array_sort(F.collect_list(F.struct("at", "s"))), lambda t: t["s"]).alias("sums"))
+    parts = range(0 if model is None else int((model.variances[:COMPONENTS] > whitening.NEGLIGIBLE * model.total).sum()))
+    w = F.col("whitened")
+    off = [F.abs(F.covar_pop(w[i], w[j]) - int(i == j)) for i in parts for j in parts if i <= j]
+    error = rows.agg(F.greatest(F.lit(0.0), F.lit(0.0), *off).alias("identity_error"))
+    deviation = F.aggregate(F.zip_with("x", "sums", lambda x, s: F.col("n") * x - s), F.lit(0).cast("long"), lambda a, d: a + d * d)
+    shares = [] if model is None else (model.variances[:COMPONENTS] / (model.total or 1)).tolist()
+    return (
+        rows.crossJoin(F.broadcast(totals)).crossJoin(F.broadcast(error))
+        .select("vec_id", "n", deviation.alias("deviation"), "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+        .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+                F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at")).alias("explained"), "identity_error"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in the whole corpus."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (VOCABULARY, PIECES)]
+    found = alignment.aligned(read(spark, folder, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256")).join(alignment.scored(found), "doc_id")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from the labelled ones that aren't held out."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    network = language.trained(docs.where(~_held_out(F.col("doc_id"))))
+    return language.identified(docs.select("doc_id", "text"), network).select(
+        "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
