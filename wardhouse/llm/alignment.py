@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -27,13 +28,15 @@ from wardhouse.llm.tables import staged
 from wardhouse.llm.words import slices
 
 #: Words and windows that a task remembers; beyond this it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Different links, summed over documents, that are looked up together.
-LINKS_AT_ONCE = 2_000_000
+LINKS_AT_ONCE = 500_000
 #: A space between two characters that aren't white space.  Neither tokenizer joins what it separates.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 OTHER_SPACE = re.compile(r"\s \s?|^ | \s| $")
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>, block long"
+#: What is returned for texts without tokens.
+NOTHING = (0, 0, 0, 0, "", [], [])
 
 
 class Aligner:
@@ -49,75 +52,35 @@ class Aligner:
         self.a.no_padding()
         self.b = SentencePieceProcessor(model_proto=model)
         letters, vocab = byte_letters(), json.loads(definition)["model"]["vocab"]
-        self.bytes_a = [b""] * (max(vocab.values()) + 1)
+        bytes_a = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
-            self.bytes_a[i] = bytes(letters[c] for c in token if c in letters)
+            bytes_a[i] = bytes(letters[c] for c in token if c in letters)
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(p[1:-1], 16)]) if is_byte else p.replace("▁", " ").encode() for p, is_byte in pieces]
+        bytes_b = [bytes([int(p[1:-1], 16)]) if is_byte else p.replace("▁", " ").encode() for p, is_byte in pieces]
         # Words can be tokenized one by one only if no piece goes on over a space.
         self.by_words = not any(re.search("[^▁]▁", p) for p, _ in pieces)
-        self.size_a, self.size_b = (np.array([len(t) for t in x]) for x in (self.bytes_a, self.bytes_b))
-        self.spaced_a, self.spaced_b = (np.array([t.startswith(b" ") for t in x]) for x in (self.bytes_a, self.bytes_b))
+        self.bytes_a, self.bytes_b = pa.array(bytes_a), pa.array(bytes_b)
+        self.size_a, self.size_b = (np.array([len(t) for t in x]) for x in (bytes_a, bytes_b))
+        self.spaced_a, self.spaced_b = (np.array([t.startswith(b" ") for t in x]) for x in (bytes_a, bytes_b))
+        self.numbers = pa.array(map(str, range(max(len(bytes_a), len(bytes_b)))))
         # Ids are kept as packed 32-bit numbers, which join and compare as fast as strings.
         self.words: dict[str, tuple[bytes, bytes]] = {}
-        self.changed: set[str] = set()
-        self.windows: dict[tuple[bytes, bytes], int] = {}
-        self.groups: list[str] = []
-        self.links: list[bytes] = []
+        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
-    def _spells(self, text: str, a: list[int], b: list[int]) -> bool:
-        spelt = (" " + text).encode("utf-8", "replace")
-        return b"".join(map(self.bytes_a.__getitem__, a)) == spelt and b"".join(map(self.bytes_b.__getitem__, b)) == spelt
-
-    def tokens(self, texts: list[str]) -> list[tuple[bytes, bytes] | None]:
-        """Ids by A and B of a space and each text; None where they don't spell it."""
+    def _tokens(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Ids by A and B of a space and each text."""
         if len(self.words) > REMEMBERED:
-            self.words, self.changed = {}, set()
+            self.words = {}
         known = self.words
         split = [[t] if not self.by_words else BETWEEN_WORDS.split(t) if OTHER_SPACE.search(t) else t.split(" ") for t in texts]
         new = list({w for words in split for w in words if w not in known})
         if new:
-            for w, a, b in zip(new, self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False), self.b.encode(new, num_threads=1)):
-                known[w] = array("I", a.ids).tobytes(), array("I", b).tobytes()
-                if not self._spells(w, a.ids, b):
-                    self.changed.add(w)
-        out = []
-        for text, words in zip(texts, split):
-            a, b = map(b"".join, zip(*map(known.__getitem__, words)))
-            # Where all words are spelt right the text is; else changes might make up for one another.
-            right = not self.changed or self.changed.isdisjoint(words) or self._spells(text, array("I", a), array("I", b))
-            out.append((a, b) if right else None)
-        return out
-
-    def _window(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
-        """Groups of one window, written out, and its links."""
-        size_a, size_b = self.bytes_a, self.bytes_b
-        links, next_a, next_b = [], iter(a), iter(b)
-        one, other = next(next_a), next(next_b)
-        # How much further the token of A reaches than that of B.
-        ahead = len(size_a[one]) - len(size_b[other])
-        text_a, text_b, groups = str(one), str(other), ""
-        while True:
-            links.append(one << 32 | other)
-            if ahead == 0:
-                groups += f"{text_a}|{text_b}"
-                one = next(next_a, None)
-                if one is None:
-                    return groups, array("q", links).tobytes()
-                other = next(next_b)
-                ahead = len(size_a[one]) - len(size_b[other])
-                text_a, text_b, groups = str(one), str(other), groups + ";"
-            elif ahead < 0:
-                one = next(next_a)
-                ahead += len(size_a[one])
-                text_a += f",{one}"
-            else:
-                other = next(next_b)
-                ahead -= len(size_b[other])
-                text_b += f",{other}"
-
-    def align(self, a: bytes, b: bytes) -> tuple:
-        """Counts, groups, and the different links with how often each occurs."""
+            ids = zip(self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False), self.b.encode(new, num_threads=1))
+            known.update((w, (array("I", a.ids).tobytes(), array("I", b).tobytes())) for w, (a, b) in zip(new, ids))
+        return [tuple(map(b"".join, zip(*map(known.__getitem__, words)))) for words in split]
+
+    def _windows(self, a: bytes, b: bytes) -> tuple[int, list[tuple[bytes, bytes]]]:
+        """How many groups a text has, and the ids in each of its windows."""
         ids_a, ids_b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
         ends_a, ends_b = np.cumsum(self.size_a[ids_a]), np.cumsum(self.size_b[ids_b])
         at = np.searchsorted(ends_b, ends_a)
@@ -125,24 +88,51 @@ class Aligner:
         next_a, next_b = shared[:-1] + 1, at[shared[:-1]] + 1
         cut = self.spaced_a[ids_a[next_a]] & self.spaced_b[ids_b[next_b]]
         cuts_a, cuts_b = [*(4 * next_a[cut]).tolist(), len(a)], [*(4 * next_b[cut]).tolist(), len(b)]
-        if len(self.groups) > REMEMBERED:
-            self.windows, self.groups, self.links = {}, [], []
+        return len(shared), [(a[i:j], b[k:n]) for i, j, k, n in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
+
+    def _learn(self, new: list[tuple[bytes, bytes]]) -> None:
+        """Align windows: write out the groups of each, and pack its links."""
+        a, b = (np.frombuffer(b"".join(side), np.uint32) for side in zip(*new))
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        window_ends = ends_a[np.cumsum([len(w) // 4 for w, _ in new]) - 1]
+        # Wherever a token of either ends, the tokens there overlap.
+        every, shared = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b, assume_unique=True)
+        links = a[np.searchsorted(ends_a, every)].astype(np.int64) << 32 | b[np.searchsorted(ends_b, every)]
+        sides = [_joined(self.numbers.take(pa.array(ids)), np.searchsorted(ends, shared), ",") for ids, ends in ((a, ends_a), (b, ends_b))]
+        groups = _joined(pc.binary_join_element_wise(*sides, "|"), np.searchsorted(shared, window_ends), ";").to_pylist()
+        packed, cuts = links.tobytes(), (8 * np.searchsorted(every, window_ends) + 8).tolist()
+        self.windows.update(zip(new, zip(groups, (packed[i:j] for i, j in zip([0, *cuts], cuts)))))
+
+    def align(self, texts: list[str]) -> list[tuple]:
+        """For each text its counts, groups, and different links with how often each occurs.  Nothing where the tokens don't spell the text."""
+        if len(self.windows) > REMEMBERED:
+            self.windows = {}
         known, found = self.windows, []
-        for i, j, k, n in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b):
-            key = a[i:j], b[k:n]
-            place = known.get(key)
-            if place is None:
-                place = known[key] = len(self.groups)
-                groups, links = self._window(array("I", key[0]), array("I", key[1]))
-                self.groups.append(groups)
-                self.links.append(links)
-            found.append(place)
-        groups = ";".join(map(self.groups.__getitem__, found))
-        different, times = np.unique(np.array(found), return_counts=True)
-        of = [self.links[i] for i in different.tolist()]
-        links, place = np.unique(np.frombuffer(b"".join(of), np.int64), return_inverse=True)
-        times = np.bincount(place, np.repeat(times, [len(x) // 8 for x in of])).astype(np.int32)
-        return len(ids_a), len(ids_b), len(shared), int(times.sum()), groups, links, times
+        for text, (a, b) in zip(texts, self._tokens(texts)):
+            spelt = (" " + text).encode("utf-8", "replace")
+            right = _spelt(self.bytes_a, a) == spelt and _spelt(self.bytes_b, b) == spelt
+            found.append((len(a) // 4, len(b) // 4, *self._windows(a, b)) if right else None)
+        new = list({w for doc in found if doc for w in doc[3] if w not in known})
+        if new:
+            self._learn(new)
+        return [NOTHING if doc is None else (*doc[:3], *self._summary(doc[3])) for doc in found]
+
+    def _summary(self, windows: list[tuple[bytes, bytes]]) -> tuple[int, str, np.ndarray, np.ndarray]:
+        """The number of links, the groups, and the different links with how often each occurs."""
+        groups, links = zip(*map(self.windows.__getitem__, windows))
+        links, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+        return int(times.sum()), ";".join(groups), links, times.astype(np.int32)
+
+
+def _spelt(tokens: pa.Array, ids: bytes) -> bytes:
+    """The bytes that packed ``ids`` stand for."""
+    taken = tokens.take(pa.array(np.frombuffer(ids, np.uint32)))
+    return taken.buffers()[2][: np.frombuffer(taken.buffers()[1], np.int32)[len(taken)]].to_pybytes()
+
+
+def _joined(texts: pa.Array, last: np.ndarray, mark: str) -> pa.Array:
+    """Runs of ``texts``, each ending with the one at ``last``, joined by ``mark``."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], last + 1]).astype(np.int32)), texts), mark)
 
 
 def aligned(docs: DataFrame, bpe_file: str, piece_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -166,8 +156,8 @@ def aligned(docs: DataFrame, bpe_file: str, piece_file: str, text: str = "text",
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = part.column("text").to_pylist()
-                tokens = iter(aligner.tokens([t for t in texts if t]))
-                rows = [aligner.align(*ids) if t and (ids := next(tokens)) else (0, 0, 0, 0, "", [], []) for t in texts]
+                found = iter(aligner.align([t for t in texts if t]))
+                rows = [next(found) if t else NOTHING for t in texts]
                 blocks = []
                 for row, number in zip(rows, part.column("part").to_pylist()):
                     if seen > LINKS_AT_ONCE:
