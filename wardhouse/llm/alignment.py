@@ -12,7 +12,6 @@ whose bytes overlap are linked.
 from __future__ import annotations
 
 import json
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -23,17 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wardhouse.llm.bpe import byte_letters
+from wardhouse.llm.bpe import SPLIT, byte_letters
 from wardhouse.llm.tables import staged
 from wardhouse.llm.words import slices
 
-#: Words and windows that a task remembers; beyond this it starts afresh.
+#: Windows that a task remembers; beyond this it starts afresh.
 REMEMBERED = 300_000
 #: Different links, summed over documents, that are looked up together.
 LINKS_AT_ONCE = 500_000
-#: A space between two characters that aren't white space.  Neither tokenizer joins what it separates.
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-OTHER_SPACE = re.compile(r"\s \s?|^ | \s| $")
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>, block long"
 #: What is returned for texts without tokens.
 NOTHING = (0, 0, 0, 0, "", [], [])
@@ -42,42 +38,34 @@ NOTHING = (0, 0, 0, 0, "", [], [])
 class Aligner:
     """Both tokenizers, with what each of their tokens stands for."""
 
-    def __init__(self, definition: str, model: bytes):
+    def __init__(self, definition: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.b = SentencePieceProcessor(model_proto=model)
-        letters, vocab = byte_letters(), json.loads(definition)["model"]["vocab"]
-        bytes_a = [b""] * (max(vocab.values()) + 1)
-        for token, i in vocab.items():
-            bytes_a[i] = bytes(letters[c] for c in token if c in letters)
+        from tiktoken import Encoding
+
+        model, letters = json.loads(definition)["model"], byte_letters()
+        ids = {"".join(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(model["merges"])}
+        ids = [model["vocab"][token] for token in ids]
+        if ids != sorted(ids):
+            raise ValueError("the ids of the byte-level BPE must follow the order of its merges")
+        ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if letters.keys() >= set(token) and i <= ids[-1]}
+        self.a = Encoding("a", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=pieces)
+        bytes_a = [b""] * (ids[-1] + 1)
+        for token, i in ranks.items():
+            bytes_a[i] = token
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
         bytes_b = [bytes([int(p[1:-1], 16)]) if is_byte else p.replace("▁", " ").encode() for p, is_byte in pieces]
-        # Words can be tokenized one by one only if no piece goes on over a space.
-        self.by_words = not any(re.search("[^▁]▁", p) for p, _ in pieces)
         self.bytes_a, self.bytes_b = pa.array(bytes_a), pa.array(bytes_b)
         self.size_a, self.size_b = (np.array([len(t) for t in x]) for x in (bytes_a, bytes_b))
         self.spaced_a, self.spaced_b = (np.array([t.startswith(b" ") for t in x]) for x in (bytes_a, bytes_b))
         self.numbers = pa.array(map(str, range(max(len(bytes_a), len(bytes_b)))))
-        # Ids are kept as packed 32-bit numbers, which join and compare as fast as strings.
-        self.words: dict[str, tuple[bytes, bytes]] = {}
+        # Ids are kept as packed 32-bit numbers, which are small and quick to compare.
         self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
-    def _tokens(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """Ids by A and B of a space and each text."""
-        if len(self.words) > REMEMBERED:
-            self.words = {}
-        known = self.words
-        split = [[t] if not self.by_words else BETWEEN_WORDS.split(t) if OTHER_SPACE.search(t) else t.split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in known})
-        if new:
-            ids = zip(self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False), self.b.encode(new, num_threads=1))
-            known.update((w, (array("I", a.ids).tobytes(), array("I", b).tobytes())) for w, (a, b) in zip(new, ids))
-        return [tuple(map(b"".join, zip(*map(known.__getitem__, words)))) for words in split]
+    def _tokens(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """Ids by A and B of a space and each text.  Special tokens written out are ordinary text."""
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            yield self.a.encode_to_numpy(" " + text, disallowed_special=()).tobytes(), array("I", b).tobytes()
 
     def _windows(self, a: bytes, b: bytes) -> tuple[int, list[tuple[bytes, bytes]]]:
         """How many groups a text has, and the ids in each of its windows."""
