@@ -21,6 +21,7 @@ from wardhouse.plans import refresh as RF
 from wardhouse.plans import reports as R
 from wardhouse.plans import maintain
 from wardhouse.plans.star import DEFAULT_AS_OF, STAR_TABLES, Star, build_star, load_star_full as _load_star_full, write_table_files
+from wardhouse.plans.versions import compare_versions
 from wardhouse.sources import ingest
 from wardhouse.streaming import jobs as streams
 from wardhouse.sources.io import Warehouse, new_run_dir, read_all, read_sources, read_table
@@ -117,6 +118,10 @@ def readmission_by_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.readmission_by_age_group(_star(spark, source_dir)[1])
 
 
+def principal_diagnosis_casemix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.principal_diagnosis_casemix(_star(spark, source_dir, FACT_AND_DIMENSIONS | {"bridge_encounter_diagnoses"})[1])
+
+
 def star_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.star_revenue(_star(spark, source_dir)[1])
 
@@ -282,6 +287,13 @@ def publish_specialty_scorecard(spark: SparkSession, source_dir: str) -> DataFra
     return maintain.publish_scorecard(warehouse)
 
 
+def encounter_summary_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star, store the monthly summary with it and answer every coarser level from that."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    _load_star_full(read_sources(spark, source_dir), warehouse, DEFAULT_AS_OF)
+    return maintain.publish_summary(warehouse)
+
+
 # ------------------------------------------------------- loading, refresh
 
 
@@ -320,6 +332,19 @@ def apply_reference_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintain.publish_reference_updates(warehouse, src, feeds)
 
 
+def compare_star_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star before and after all feeds, then compare the two versions."""
+    src = read_sources(spark, source_dir)
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    _load_star_full(src, warehouse, DEFAULT_AS_OF)
+    before = warehouse.current_version()
+    feeds = {feed: read_table(spark, source_dir, feed) for feed, _ in RF.REFERENCES.values()}
+    current = RF.changed_references(src, feeds, warehouse.stage)[0]
+    current["billing"] = RF.effective_claims(src["billing"], read_table(spark, source_dir, "late_claims"))
+    _load_star_full(current, warehouse, DEFAULT_AS_OF)
+    return compare_versions(warehouse, before, warehouse.current_version())
+
+
 def upsert_patient_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patient dimension at the default date with every change message applied."""
     s = read_all(spark, source_dir)

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.plans import derived
 from wardhouse.plans import dimensions as D
 from wardhouse.plans import refresh as RF
 from wardhouse.plans.publish import publish_changes
@@ -230,3 +231,27 @@ def publish_scorecard(warehouse: Warehouse) -> DataFrame:
     """Write the specialty scorecard of the published star as a table of the same version; returns it."""
     version = warehouse.current_version()
     return warehouse.attach(version, "specialty_scorecard", R.specialty_scorecard(read_star(warehouse, version)))
+
+
+def publish_code_updates(warehouse: Warehouse, sources: dict[str, DataFrame], codes: dict[str, DataFrame]) -> DataFrame:
+    """Apply revised diagnosis and procedure lists; returns the pairs with their codes as published."""
+    changes = RF.apply_code_updates(read_star(warehouse), sources, codes, warehouse.stage)
+    version = publish_changes(
+        warehouse,
+        replaced={t: getattr(changes.star, t) for t in ("dim_diagnosis", "dim_procedure", "fact_diag_proc_pairs")},
+        appended={"bridge_encounter_diagnoses": changes.links.diagnoses, "bridge_encounter_procedures": changes.links.procedures},
+        extra={f"_quarantine_revised_{table}": rows for table, rows in changes.rejected.items()},
+    )
+    return R.coded_pairs(read_star(warehouse, version))
+
+
+def store_next_visits(warehouse: Warehouse) -> DataFrame:
+    """Store the next visit of each inpatient stay with the published star; later changes keep it current."""
+    version = warehouse.current_version()
+    return warehouse.attach(version, derived.NEXT_VISITS, derived.next_visits(read_star(warehouse, version)))
+
+
+def publish_summary(warehouse: Warehouse) -> DataFrame:
+    """Store the monthly encounter summary with the published star and return all levels answered from it."""
+    version = warehouse.current_version()
+    return derived.summary_levels(warehouse.attach(version, derived.SUMMARY, derived.encounter_summary(read_star(warehouse, version))))

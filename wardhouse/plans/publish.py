@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.plans.derived import NEXT_VISITS, SUMMARY, refreshed_next_visits
 from wardhouse.plans.star import (
     FACT_PARTITION,
+    changed_months,
     check_and_publish,
     read_star,
     star_from_files,
@@ -25,6 +27,10 @@ from wardhouse.sources.io import TableFiles, Warehouse
 from wardhouse.sources.schemas import FACT_COLUMNS
 
 
+#: Tables attached to one version, which say nothing about the next.
+OF_ONE_VERSION = {SUMMARY, "specialty_scorecard", "_profile"}
+
+
 def affected_months(prior: DataFrame, upserts: DataFrame | None, deletes: DataFrame | None) -> list[str]:
     """Encounter months holding changed rows, before or after the change.
 
@@ -109,9 +115,10 @@ def publish_changes(
 
     ``month_rewrites`` maps a month-partitioned table (a bridge) to the
     (replacement rows, deleted encounters) whose months are rewritten.  The
-    high-water mark and quarantined rows of the version before are carried along.
+    high-water mark and quarantined rows of the version before are carried along,
+    and stored next visits are brought up to date.
     """
-    files = dict(warehouse.manifest())
+    files = {table: f for table, f in warehouse.manifest().items() if table not in OF_ONE_VERSION}
     if not files:
         raise FileNotFoundError(f"nothing published under {warehouse.root}")
     prior = dict(files)
@@ -125,6 +132,10 @@ def publish_changes(
         files[name] = write_table_files(warehouse, name, df)
     for name, df in (appended or {}).items():
         files[name] = append_files(warehouse, name, files[name], df)
+    if NEXT_VISITS in files and (months := {*changed_months(files, prior), *changed_months(prior, files)}):
+        before, now = (warehouse.read_files(f["fact_encounters"], parts=sorted(months)) for f in (prior, files))
+        stored = warehouse.read_files(files[NEXT_VISITS])
+        files[NEXT_VISITS] = warehouse.write(NEXT_VISITS, refreshed_next_visits(stored, star_from_files(warehouse, files), before, now))
     side = {name: warehouse.write(name, df) for name, df in (extra or {}).items()}
     return check_and_publish(warehouse, files, side, prior)
 

@@ -68,6 +68,14 @@ def source_column_rules(table: str) -> list[tuple[str, str, Column]]:
     return rules
 
 
+def over_long(df: DataFrame, table: str) -> DataFrame:
+    """Rows of a source table with a string longer than declared, with the first such column as ``reason``."""
+    reason = F.lit(None).cast("string")
+    for column, most in reversed(MAX_LENGTHS[table].items()):
+        reason = F.when(F.length(column) > most, F.lit(f"long {column}")).otherwise(reason)
+    return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
 def check_source_columns(sources: dict[str, DataFrame]) -> DataFrame:
     """Violations of the star's NOT NULL rules and declared lengths, one row per rule."""
     frames = [
@@ -172,8 +180,61 @@ def _dups(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return _count(df.groupBy(*keys).count().where(F.col("count") > 1), name)
 
 
-def _missing(child: DataFrame, col: str, parent: DataFrame, parent_col: str, name: str) -> DataFrame:
-    return _count(orphans(child, parent, col, parent_col), name)
+#: Every reference of the star: child table and column, parent table and its key.
+STAR_REFERENCES = [
+    ("fact_encounters", "encounter_date_key", "dim_date", "date_key"),
+    ("fact_encounters", "discharge_date_key", "dim_date", "date_key"),
+    ("fact_encounters", "patient_key", "dim_patient", "patient_key"),
+    ("fact_encounters", "provider_key", "dim_provider", "provider_key"),
+    ("fact_encounters", "specialty_key", "dim_specialty", "specialty_key"),
+    ("fact_encounters", "department_key", "dim_department", "department_key"),
+    ("fact_encounters", "encounter_type_key", "dim_encounter_type", "encounter_type_key"),
+    ("bridge_encounter_diagnoses", "fact_encounter_key", "fact_encounters", "fact_encounter_key"),
+    ("bridge_encounter_diagnoses", "diagnosis_key", "dim_diagnosis", "diagnosis_key"),
+    ("bridge_encounter_procedures", "fact_encounter_key", "fact_encounters", "fact_encounter_key"),
+    ("bridge_encounter_procedures", "procedure_key", "dim_procedure", "procedure_key"),
+    ("bridge_encounter_procedures", "procedure_date_key", "dim_date", "date_key"),
+    ("fact_diag_proc_pairs", "diagnosis_key", "dim_diagnosis", "diagnosis_key"),
+    ("fact_diag_proc_pairs", "procedure_key", "dim_procedure", "procedure_key"),
+]
+
+
+def star_references(star, whole_fact: DataFrame | None = None) -> DataFrame:
+    """Rows and distinct keys that point to no parent row, for every reference of a star (0 when clean).
+
+    Rows are counted by key first, so a hot key is one row in the join.
+    ``whole_fact`` is as in :func:`star_violations`.
+    """
+    tables = star.tables()
+    parents = tables if whole_fact is None else {**tables, "fact_encounters": whole_fact}
+    frames = []
+    for child, column, parent, key in STAR_REFERENCES:
+        used = tables[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        dangling = used.join(parents[parent].select(F.col(key).alias("k")), "k", "left_anti")
+        frames.append(dangling.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("dangling_rows"), F.count("k").alias("dangling_keys")).select(
+            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"), "dangling_rows", "dangling_keys"))
+    return _union_all(frames)
+
+
+def lost_members(before, after, replaced: list[str]) -> dict[str, DataFrame]:
+    """Keys that the ``replaced`` dimensions had before and lack now, for those that lost any."""
+    lost = {}
+    for table in replaced:
+        key = next(k for _, _, parent, k in STAR_REFERENCES if parent == table)
+        lost[table] = getattr(before, table).select(F.col(key).alias("k")).join(getattr(after, table).select(F.col(key).alias("k")), "k", "left_anti")
+    if not lost:
+        return {}
+    counted = _union_all([_count(keys, table) for table, keys in lost.items()]).where(F.col("violations") > 0)
+    return {r["check_name"]: lost[r["check_name"]] for r in counted.collect()}
+
+
+def uses_of_lost_members(star, lost: dict[str, DataFrame]) -> DataFrame | None:
+    """How often the whole star still refers to keys in ``lost``, as checks; None if there is nothing to check."""
+    checks = [
+        _count(getattr(star, child).select(F.col(column).alias("k")).join(lost[parent], "k", "left_semi"), f"{child}.{column} in {parent}")
+        for child, column, parent, _ in STAR_REFERENCES if parent in lost
+    ]
+    return _union_all(checks) if checks else None
 
 
 def star_violations(star, whole_fact: DataFrame | None = None) -> DataFrame:
@@ -182,8 +243,9 @@ def star_violations(star, whole_fact: DataFrame | None = None) -> DataFrame:
     Where ``star`` holds only some months of the fact and the bridges,
     ``whole_fact`` is the fact that the bridges refer to.
     """
+    references = star_references(star, whole_fact).select(
+        F.concat("child_table", F.lit("."), "child_column", F.lit(" in "), "parent_table").alias("check_name"), F.col("dangling_rows").alias("violations"))
     f = star.fact_encounters
-    parent = f if whole_fact is None else whole_fact
     checks = [
         _dups(f, ["fact_encounter_key"], "fact_encounters key unique"),
         _dups(f, ["encounter_id"], "fact_encounters encounter_id unique"),
@@ -210,18 +272,8 @@ def star_violations(star, whole_fact: DataFrame | None = None) -> DataFrame:
             ),
             "fact_encounters not null",
         ),
-        _missing(f, "encounter_date_key", star.dim_date, "date_key", "fact encounter date in dim_date"),
-        _missing(f, "discharge_date_key", star.dim_date, "date_key", "fact discharge date in dim_date"),
-        _missing(f, "patient_key", star.dim_patient, "patient_key", "fact patient in dim_patient"),
-        _missing(f, "provider_key", star.dim_provider, "provider_key", "fact provider in dim_provider"),
-        _missing(f, "specialty_key", star.dim_specialty, "specialty_key", "fact specialty in dim_specialty"),
-        _missing(f, "department_key", star.dim_department, "department_key", "fact department in dim_department"),
-        _missing(f, "encounter_type_key", star.dim_encounter_type, "encounter_type_key", "fact type in dim_encounter_type"),
-        _missing(star.bridge_encounter_diagnoses, "fact_encounter_key", parent, "fact_encounter_key", "bridge diagnoses in fact"),
-        _missing(star.bridge_encounter_procedures, "fact_encounter_key", parent, "fact_encounter_key", "bridge procedures in fact"),
-        _missing(star.bridge_encounter_procedures, "procedure_date_key", star.dim_date, "date_key", "bridge procedure date in dim_date"),
     ]
-    return _union_all(checks)
+    return _union_all([*checks, references])
 
 
 def load_audit_history(warehouse) -> DataFrame:

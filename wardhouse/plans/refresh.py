@@ -294,10 +294,12 @@ def recompute_fact_rows(fact_rows: DataFrame, sources: dict[str, DataFrame]) ->
 
 
 def window_rows(fact: DataFrame, run_date: dt.date, days: int) -> DataFrame:
-    """Fact rows whose encounter day lies in [run_date - days, run_date]."""
-    day = key_to_date("encounter_date_key")
-    lo = run_date - dt.timedelta(days=days)
-    return fact.where((day >= F.lit(lo)) & (day <= F.lit(run_date)))
+    """Fact rows whose encounter day lies in [run_date - days, run_date].
+
+    Date keys sort as dates do, so files outside the window are skipped by their statistics.
+    """
+    first, last = (int(day.strftime("%Y%m%d")) for day in (run_date - dt.timedelta(days=days), run_date))
+    return fact.where(F.col("encounter_date_key").between(first, last))
 
 
 def reprocess_window(prior: Star, sources: dict[str, DataFrame], run_date: dt.date, days: int = 30) -> DataFrame:
@@ -362,6 +364,18 @@ class ReferenceUpdates(NamedTuple):
     rejected: dict[str, DataFrame]
 
 
+def changed_references(
+    sources: dict[str, DataFrame], feeds: dict[str, DataFrame], stage: Stage = no_stage
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame], dict[str, DataFrame]]:
+    """The sources after changes of specialties, departments and providers, the rows taken over, and the messages rejected."""
+    current, latest, rejected = dict(sources), {}, {}
+    for table, (feed, key) in REFERENCES.items():
+        valid, rejected[feed] = D.split(feeds[feed], D.unloadable(table))
+        latest[table] = stage(latest_per_key(valid, [key], ["updated_at"]).select(*sources[table].columns), f"latest_{table}")
+        current[table] = sources[table].join(latest[table].select(key), key, "left_anti").select(*sources[table].columns).unionByName(latest[table])
+    return current, latest, rejected
+
+
 def apply_reference_updates(
     prior: Star, sources: dict[str, DataFrame], feeds: dict[str, DataFrame], stage: Stage = no_stage
 ) -> ReferenceUpdates:
@@ -372,11 +386,7 @@ def apply_reference_updates(
     are resolved anew where that can change: those of changed providers, and
     those that a new specialty or department lets in.
     """
-    current, latest, rejected = dict(sources), {}, {}
-    for table, (feed, key) in REFERENCES.items():
-        valid, rejected[feed] = D.split(feeds[feed], D.unloadable(table))
-        latest[table] = stage(latest_per_key(valid, [key], ["updated_at"]).select(*sources[table].columns), f"latest_{table}")
-        current[table] = sources[table].join(latest[table].select(key), key, "left_anti").select(*sources[table].columns).unionByName(latest[table])
+    current, latest, rejected = changed_references(sources, feeds, stage)
     star = prior.replace(
         dim_specialty=stage(D.dim_specialty(current["specialties"], prior.dim_specialty).rows, "dim_specialty"),
         dim_department=stage(D.dim_department(current["departments"], prior.dim_department).rows, "dim_department"),
@@ -399,6 +409,36 @@ def apply_reference_updates(
     return ReferenceUpdates(star.replace(fact_encounters=fact, fact_diag_proc_pairs=pairs), touched, rows, stage_links(links, stage), rejected)
 
 
+class CodeUpdates(NamedTuple):
+    star: Star
+    links: "BridgeLinks"
+    rejected: dict[str, DataFrame]
+
+
+def apply_code_updates(prior: Star, sources: dict[str, DataFrame], codes: dict[str, DataFrame], stage: Stage = no_stage) -> CodeUpdates:
+    """The star after a revision of the diagnosis and procedure code lists.
+
+    A revised row that its dimension can load replaces the member of its id,
+    which keeps its key, or adds one; the others are rejected with a reason.
+    Only links to added codes are looked up.
+    """
+    dims, current, rejected = {}, dict(sources), {}
+    for table, dim, key, load, links in (
+        ("diagnoses", "dim_diagnosis", "diagnosis_id", D.dim_diagnosis, "encounter_diagnoses"),
+        ("procedures", "dim_procedure", "procedure_id", D.dim_procedure, "encounter_procedures"),
+    ):
+        old = getattr(prior, dim)
+        revised = load(codes[table], old)
+        rejected[table] = revised.rejected
+        kept = old.join(revised.rows.select(key), key, "left_anti").select(*old.columns)
+        dims[dim] = stage(kept.unionByName(revised.rows), dim)
+        added = dims[dim].join(old.select(key), key, "left_anti").select(key)
+        current[links] = sources[links].join(added, key, "left_semi")
+    star = prior.replace(**dims)
+    links = stage_links(new_bridge_links(star, current), stage)
+    return CodeUpdates(apply_bridge_links(star, links), links, rejected)
+
+
 # ----------------------------------------------------------------- bridges
 
 

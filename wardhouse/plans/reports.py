@@ -352,6 +352,41 @@ def specialty_scorecard(star, days: int = READMISSION_DAYS) -> DataFrame:
     )
 
 
+def principal_diagnosis_casemix(star, days: int = READMISSION_DAYS) -> DataFrame:
+    """Volume, bed days, readmissions and revenue per principal diagnosis, each fact row counted once.
+
+    The principal diagnosis is the one with the lowest sequence, then id; fact
+    rows without a diagnosis share one row with nulls.  Stays and the
+    readmission rule are those of :func:`star_readmission_rate`.
+    """
+    principal = star.bridge_encounter_diagnoses.groupBy("fact_encounter_key").agg(
+        F.min(F.struct("diagnosis_sequence", "diagnosis_id"))["diagnosis_id"].alias("diagnosis_id"))
+    stays = star_readmission_flags(star, days).select("fact_encounter_key", "readmitted")
+    grouped = (
+        star.fact_encounters.join(principal, "fact_encounter_key", "left").join(stays, "fact_encounter_key", "left")
+        .groupBy("diagnosis_id")
+        .agg(
+            F.count(F.lit(1)).alias("encounters"),
+            F.count_distinct("patient_key").alias("unique_patients"),
+            F.sum("length_of_stay_days").cast("long").alias("bed_days"),
+            F.count("readmitted").alias("inpatient_discharges"),
+            F.count_if("readmitted").alias("readmissions"),
+            F.sum("total_allowed_amount").cast("decimal(22,2)").alias("total_allowed_amount"),
+        )
+    )
+    return grouped.join(star.dim_diagnosis.select("diagnosis_id", "icd10_code", "icd10_description"), "diagnosis_id", "left").select(
+        "diagnosis_id", "icd10_code", "icd10_description", "encounters", "unique_patients", "bed_days", "inpatient_discharges", "readmissions", "total_allowed_amount")
+
+
+def coded_pairs(star) -> DataFrame:
+    """The pair counts with the codes that their keys name."""
+    return (
+        star.fact_diag_proc_pairs.join(star.dim_diagnosis.select("diagnosis_key", "icd10_code"), "diagnosis_key")
+        .join(star.dim_procedure.select("procedure_key", "cpt_code"), "procedure_key")
+        .select("diagnosis_id", "procedure_id", "icd10_code", "cpt_code", "encounter_count")
+    )
+
+
 def encounter_references(star) -> DataFrame:
     """Provider, specialty and department of every fact row, as its keys name them."""
     return (

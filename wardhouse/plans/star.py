@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from wardhouse.plans import dimensions as D
 from wardhouse.plans import facts as FX
+from wardhouse.plans.quality import lost_members, over_long, row_counts, star_violations, uses_of_lost_members
 from wardhouse.sources.io import TableFiles, Warehouse, partition_value
+from wardhouse.sources.schemas import MAX_LENGTHS
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
@@ -146,22 +148,27 @@ def build_star(
     )
     dx, px = bridges["bridge_encounter_diagnoses"], bridges["bridge_encounter_procedures"]
     pairs = persist("fact_diag_proc_pairs", FX.fact_diag_proc_pairs(dx, px))
+    quarantine = {
+        "specialties": specialty.rejected,
+        "departments": department.rejected,
+        "providers": provider.rejected,
+        "patients": patient.rejected,
+        "diagnoses": diagnosis.rejected,
+        "procedures": procedure.rejected,
+        "encounters": FX.rejection_reason(annotated).where(F.col("reason").isNotNull()),
+        "encounter_diagnoses": bridge_dx.rejected,
+    }
+    for table in (t for t, lengths in MAX_LENGTHS.items() if lengths):
+        # These rows are loaded as they are; one that is rejected as well has a row for each reason.
+        long = over_long(s[table], table)
+        quarantine[table] = quarantine[table].unionByName(long, allowMissingColumns=True) if table in quarantine else long
     return Star(
         **dims,
         fact_encounters=fact,
         bridge_encounter_diagnoses=dx,
         bridge_encounter_procedures=px,
         fact_diag_proc_pairs=pairs,
-        quarantine={
-            "specialties": specialty.rejected,
-            "departments": department.rejected,
-            "providers": provider.rejected,
-            "patients": patient.rejected,
-            "diagnoses": diagnosis.rejected,
-            "procedures": procedure.rejected,
-            "encounters": FX.rejection_reason(annotated).where(F.col("reason").isNotNull()),
-            "encounter_diagnoses": bridge_dx.rejected,
-        },
+        quarantine=quarantine,
     )
 
 
@@ -241,22 +248,24 @@ def check_and_publish(
     """Check the written star, write its audit and publish it as one version.
 
     With the files of a ``prior`` version, which was checked when it was
-    published, only the months that differ from it are read and checked.
+    published, only the months that differ from it are read and checked.  The
+    others are searched only for members that a replaced dimension has lost.
     """
-    from wardhouse.plans import quality
-
     written = star_from_files(warehouse, files)
-    changed, whole_fact = written, None
+    changed, whole_fact, uses = written, None, None
     if prior is not None:
         months = changed_months(files, prior)
         changed = written.replace(**{t: warehouse.read_files(files[t], parts=months) for t in MONTHLY_TABLES})
         whole_fact = written.fact_encounters
-    bad = quality.star_violations(changed, whole_fact).where(F.col("violations") > 0).collect()
+        replaced = [t for t in STAR_TABLES if t.startswith("dim_") and files[t].parts != prior[t].parts]
+        uses = uses_of_lost_members(written, lost_members(star_from_files(warehouse, prior), written, replaced))
+    violations = star_violations(changed, whole_fact)
+    bad = (violations if uses is None else violations.unionByName(uses)).where(F.col("violations") > 0).collect()
     if bad:
         raise CheckFailed(
             "star checks failed: " + ", ".join(f"{r['check_name']}={r['violations']}" for r in bad)
         )
-    audit = warehouse.write("_audit", quality.row_counts(written.tables()))
+    audit = warehouse.write("_audit", row_counts(written.tables()))
     return warehouse.publish({**files, **(extra or {}), "_audit": audit})
 
 
@@ -272,7 +281,8 @@ def load_star_full(
     With ``keep_prior_keys`` the currently published version (if any) is
     read for its keys, so every known member keeps its key; it is only read,
     never written.  Rows that break the star's NOT NULL rules are written to
-    the quarantine tables of the version.  If any key, uniqueness or
+    the quarantine tables of the version, and so are copies of loaded rows that
+    hold a string longer than declared.  If any key, uniqueness or
     reference check fails, :class:`CheckFailed` is raised and nothing is
     published.  ``high_water`` is the day up to which the sources are
     complete; later runs start from it.  Returns the star as published.
