@@ -23,13 +23,25 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that Spark reads ``path`` with, and the path as it takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the file system that Spark reads it with.
+    """Whether a file or folder exists.
 
     Anything but a clear answer, such as a store that can't be reached, is an error.
     """
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is one file at ``path``, not a folder."""
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isFile()
 
 
 def table_location(base_dir: str, table: str) -> str:

@@ -248,10 +248,14 @@ STATIC = ["specialties", "departments", "diagnoses", "procedures", "patients", "
 
 
 def _envelope(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
-    """All streamed tables as one stream of (table, json row), so one batch sequence covers them."""
+    """All streamed tables as one stream, so one batch sequence covers them.
+
+    A row has a column for each table, and only that of its own is filled.
+    """
     parts = [
         file_stream(spark, source_dir, t, ALL_SCHEMAS[t], max_files).select(
-            F.lit(t).alias("table_name"), F.to_json(F.struct("*")).alias("row")
+            F.lit(t).alias("table_name"),
+            *[(F.struct("*") if other == t else F.lit(None).cast(ALL_SCHEMAS[other])).alias(other) for other in STREAMED],
         )
         for t in STREAMED
     ]
@@ -289,7 +293,7 @@ def incremental_refresh_stream(
         batch = batch.persist()
         new = {
             t: logs[t].land(
-                batch.where(F.col("table_name") == t).select(F.from_json("row", ALL_SCHEMAS[t]).alias("r")).select("r.*"),
+                batch.where(F.col("table_name") == t).select(f"{t}.*"),
                 batch_id,
             )
             for t in STREAMED

@@ -10,14 +10,13 @@ overwritten, so a lost executor or a killed run costs at most a retry.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardhouse.sources.io import path_exists, table_location
+from wardhouse.sources.io import is_single_file, path_exists, table_location
 
 
 def file_stream(
@@ -36,10 +35,9 @@ def file_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = location[len("file:"):] if location.startswith("file:") else location
-    if "://" not in location and os.path.isfile(local):
-        parent = os.path.dirname(local)
-        return reader.option("basePath", parent).parquet(f"{parent}/{os.path.basename(local)}*")
+    if is_single_file(spark, location):
+        # A stream reads folders; the pattern finds this one file in its own.
+        return reader.option("basePath", location.rsplit("/", 1)[0]).parquet(f"{location}*")
     return reader.parquet(location)
 
 
