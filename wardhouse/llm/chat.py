@@ -17,13 +17,18 @@ UNKNOWN = "unknown"
 PART_TURNS = 256
 
 
+def _plain(words: Column) -> Column:
+    """``words`` without marks of their own, so that nobody can speak for another."""
+    return F.replace(F.replace(words, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+
+
 def _piece(turn: Column, side: Column) -> Column:
     """The opening, the words and the closing of one turn, seen from ``side``."""
     opening = (
         F.when(turn["speaker"] == side, F.lit("<|assistant|>\n"))
         .when(turn["speaker"] == SYSTEM, F.lit("<|system|>\n"))
-        .otherwise(F.concat(F.lit("<|user name="), turn["speaker"], F.lit("|>\n"))))
-    return F.struct(opening.alias("opening"), turn["text"].alias("text"), F.lit("<|end|>\n").alias("closing"), (turn["speaker"] == side).alias("own"))
+        .otherwise(F.concat(F.lit("<|user name="), _plain(turn["speaker"]), F.lit("|>\n"))))
+    return F.struct(opening.alias("opening"), _plain(turn["text"]).alias("text"), F.lit("<|end|>\n").alias("closing"), (turn["speaker"] == side).alias("own"))
 
 
 def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -32,10 +37,12 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     ``turns`` has conv_id, turn, role and text.  ``masks`` are the start and
     end, in code points of ``rendered``, of what the speaker wrote, closing mark
     included.  A part holds ``part_turns`` turn numbers and is 0 for shorter
-    dialogues; turns without a number form part -1.  Rows that repeat a turn
+    dialogues; turns without a number form part -1.  Every later part begins
+    with the different instructions of the parts before it, which ``n_turns``
+    leaves out.  Marks inside turns and names are broken up with a space.  Rows that repeat a turn
     entirely count once; different turns of one number follow by speaker and
     text.  Null texts are empty turns.  Dialogues without a participant, or
-    without an id, aren't rendered.
+    without an id, aren't rendered, and other columns are left out.
     """
     said = turns.where("conv_id is not null").select(
         "conv_id", "turn", F.coalesce("role", F.lit(UNKNOWN)).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")).distinct()
@@ -44,7 +51,18 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         said.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns).cast("int"), F.lit(-1)))
         .groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
     )
-    seen = parts.join(sides, "conv_id").withColumn("pieces", F.transform("turns", lambda t: _piece(t, F.col("side"))))
+    # Only dialogues of several parts have instructions to repeat.
+    given = (
+        said.where((F.col("speaker") == SYSTEM) & F.col("turn").isNotNull()).groupBy("conv_id", "speaker", "text").agg(F.min("turn").alias("turn"))
+        .join(parts.where("part > 0").select("conv_id").distinct(), "conv_id", "left_semi")
+        .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("given"))
+    )
+    earlier = F.filter("given", lambda t: F.floor(t["turn"] / part_turns) < F.col("part"))
+    shown = F.concat(F.coalesce(earlier, F.slice("turns", 1, 0)), F.col("turns"))
+    seen = (
+        parts.join(given, "conv_id", "left").withColumn("shown", shown).drop("given")
+        .join(sides, "conv_id").withColumn("pieces", F.transform("shown", lambda t: _piece(t, F.col("side"))))
+    )
     marked = F.aggregate(
         "pieces", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("masks")),
         lambda acc, p: F.struct(

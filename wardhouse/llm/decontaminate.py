@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,13 +28,15 @@ from wardhouse.llm.words import MIX, SPACES, SPREAD, mixed, slices, word_hashes
 
 #: Steps of a walk, how many of them are sampled, and the fewest words a sampled walk must span.
 STEPS, SAMPLED, LEAST_SPAN = 12, 6, 3
-#: Walks are repeated until this share of items is found at the highest number of edits, at most MOST_WALKS times.
+#: Walks are repeated until this share of items is found at the highest number of edits.  So many walks without reaching it are an error.
 RECALL = 0.99
-MOST_WALKS = 12
+HOPELESS = 100
 #: Edits allowed, as a share of the item's words.
 EDITS = 0.2
-#: Shorter items are everyday phrases, which are no sign of a leak.
+#: Shorter items are looked for as they are, without edits.
 LEAST_WORDS = 8
+#: Scripts written without spaces, of which every character is a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 #: Text of items that one pass over the documents looks for.
 ITEM_BYTES = 32 << 20
 SEPARATORS = SPACES + string.punctuation.encode()
@@ -57,6 +60,19 @@ def walk(words: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(key), end - np.arange(len(words))
 
 
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and where each text's begin."""
+    return word_hashes(pc.replace_substring_regex(texts.cast(pa.large_string()), UNSPACED, r" \1 "), SEPARATORS, fold_case=True)
+
+
+def runs_of(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from every word on that has as many."""
+    key = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for k in range(length):
+        key = mixed(key * MIX + words[k : k + len(key)])
+    return key
+
+
 def fewest_edits(item: list[int], passage: list[int]) -> int:
     """Word edits that turn ``item`` into some part of ``passage`` (bit-parallel dynamic programming)."""
     places: dict[int, int] = {}
@@ -81,15 +97,23 @@ class Items:
     """An index of benchmark items by the hashes of their walks."""
 
     def __init__(self, ids: list[int], texts: list[str], edits: float = EDITS, recall: float = RECALL):
-        h, rows = word_hashes(pa.array(texts, pa.string()), SEPARATORS, fold_case=True)
-        all_words = [h[a:b] for a, b in zip(rows, rows[1:])]
-        self.ids = [i for i, w in zip(ids, all_words) if len(w) >= LEAST_WORDS]
-        self.words = [w for w in all_words if len(w) >= LEAST_WORDS]
+        h, rows = words_of(pa.array(texts, pa.string()))
+        known = sorted(((i, h[a:b]) for i, a, b in zip(ids, rows, rows[1:]) if b > a), key=lambda item: len(item[1]) < LEAST_WORDS)
+        self.ids, every = [i for i, _ in known], [w for _, w in known]
+        #: Items long enough for walks come first, the others after them.
+        self.words = [w for w in every if len(w) >= LEAST_WORDS]
+        self.sizes = [len(w) for w in every]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, w in enumerate(every):
+            if len(w) < LEAST_WORDS:
+                self.short.setdefault(len(w), {}).setdefault(int(runs_of(w, len(w))[0]), []).append(i)
         self.edits = [int(edits * len(w)) for w in self.words]
         self.tables: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         trial = self._edited()
         found = np.zeros(len(trial), bool)
-        while self.words and len(self.tables) < MOST_WALKS and found.mean() < recall:
+        while self.words and found.mean() < recall:
+            if len(self.tables) == HOPELESS:
+                raise ValueError(f"{HOPELESS} walks find {found.mean():.1%} of the edited items, less than {recall:.1%}")
             self._add(len(self.tables) + 1)
             found |= np.array([any(k == i for _, k, _ in self._hits(w, self.tables[-1:])) for i, w in trial])
 
@@ -133,10 +157,20 @@ class Items:
                         seen.add((start, item))
                         yield start, item, around
 
+    def _short_in(self, h: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Every (row, item) for the short items that occur."""
+        for length, items in self.short.items():
+            keys = runs_of(h, length)
+            at = np.flatnonzero(np.isin(keys, np.array(list(items), np.uint64)))
+            row = np.searchsorted(rows, at, "right") - 1
+            inside = at + length <= rows[row + 1]
+            for r, key in set(zip(row[inside].tolist(), keys[at[inside]].tolist())):
+                yield from ((r, i) for i in items[key])
+
     def search(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """The fewest edits for every (row, item) that matches."""
-        h, rows = word_hashes(texts, SEPARATORS, fold_case=True)
-        found: dict[tuple[int, int], int] = {}
+        h, rows = words_of(texts)
+        found = dict.fromkeys(self._short_in(h, rows), 0)
         for start, item, around in self._hits(h, self.tables) if len(h) else ():
             words = self.words[item]
             # The hit's hash may begin in one text's last words and end in the next; it counts for the texts it touches.
@@ -166,8 +200,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str =
     """One row per document and benchmark item it contains: ``key``, ``item_id``, ``edits`` and ``item_words``.
 
     Case, punctuation and spacing don't matter; up to a fifth of an item's
-    words may be changed, added or missing.  Null texts contain nothing; null,
-    empty and short items (under LEAST_WORDS words) are not looked for.
+    words may be changed, added or missing.  Items of fewer than LEAST_WORDS
+    words must occur as they are.  Each character of a script without spaces is
+    a word.  Null texts contain nothing; null and empty items are not looked for.
     Repeated documents and items are reported each.
     """
     schema = StructType([*docs.select(F.col(key)).schema, *StructType.fromDDL("item_id long, edits int, item_words int")])
@@ -184,7 +219,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str =
                         part.column(key).take(pa.array([r for (r, _), _ in hits], pa.int64())),
                         pa.array([items.ids[i] for (_, i), _ in hits], pa.int64()),
                         pa.array([e for _, e in hits], pa.int32()),
-                        pa.array([len(items.words[i]) for (_, i), _ in hits], pa.int32())], schema.names)
+                        pa.array([items.sizes[i] for (_, i), _ in hits], pa.int32())], schema.names)
 
         found = found.unionByName(docs.select(key, text).mapInArrow(run, schema))
     return found

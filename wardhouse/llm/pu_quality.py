@@ -23,6 +23,8 @@ from wardhouse.llm.words import slices, word_hashes
 #: Trusted texts, and as many unlabelled ones, that are learnt from at most.
 LEARNT_FROM = 20_000
 BINS = 24
+#: Steps of the score by which all documents are counted to estimate the share of good ones.
+SCORES = 1000
 STEPS, RATE, DECAY = 400, 0.05, 1e-4
 #: Characters counted per text.
 CLASSES = {
@@ -107,20 +109,29 @@ class Classifier:
 
 
 def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good texts among the unlabelled, from scores that tell the two samples apart.
+    """The share of good texts among the unlabelled, from scores that tell the two apart.
 
-    Above a high enough score there are only good texts, so the ratio of what
-    the samples have there is that share; elsewhere it is larger.  A margin
-    for chance keeps thin tails from winning.
+    Both are given as numbers of texts by score, in rising order.  Above a high
+    enough score there are only good texts, so the ratio of what the two have
+    there is that share; elsewhere it is larger.  A margin for chance keeps
+    thin tails from winning.
     """
-    scores = np.unique(np.quantile(positive, np.linspace(0, 0.95, 96)))
-    p = np.array([(positive >= t).mean() for t in scores])
-    u = np.array([(unlabelled >= t).mean() for t in scores])
-    slack = np.sqrt(np.log(20) / 2) * (1 / np.sqrt(len(positive)) + 1 / np.sqrt(len(unlabelled)))
+    p, u = (np.cumsum(counts[::-1])[::-1] / counts.sum() for counts in (positive, unlabelled))
+    slack = np.sqrt(np.log(20) / 2) * (1 / np.sqrt(positive.sum()) + 1 / np.sqrt(unlabelled.sum()))
+    p, u = p[p >= 0.05], u[p >= 0.05]
     best = int(np.argmin((u + slack) / p))
     return float(np.clip(u[best] / p[best], 0.01, 0.99))
 
 
+def _by_score(docs: DataFrame, classifier: Classifier, text: str) -> np.ndarray:
+    """How many of all ``docs`` have each score, in SCORES steps."""
+    step = F.least(F.floor(F.col("score") * SCORES), F.lit(SCORES - 1)).cast("int")
+    counts = np.zeros(SCORES)
+    for r in scored(docs.select(text), classifier, text).groupBy(step.alias("step")).count().collect():
+        counts[r["step"]] = r["count"]
+    return counts
+
+
 def _sample(docs: DataFrame, ids: DataFrame, text: str, key: str, most: int) -> np.ndarray:
     """Features of the texts of at most ``most`` of ``ids``, picked by hash; other texts don't move."""
     picked = ids.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key, F.lit("sample")), key).limit(most)
@@ -138,7 +149,8 @@ def _sample(docs: DataFrame, ids: DataFrame, text: str, key: str, most: int) ->
 def trained(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id", most: int = LEARNT_FROM) -> Classifier:
     """A classifier learnt from ``docs``, those that ``trusted`` lists by ``key`` being good.
 
-    At most ``most`` ids are drawn of the trusted and of all documents.
+    At most ``most`` ids are drawn of the trusted and of all documents to fit
+    on; the share of good texts is estimated from the scores of all documents.
     Without trusted documents among ``docs`` there is nothing to learn from,
     which is an error.
     """
@@ -147,10 +159,11 @@ def trained(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str =
         raise ValueError("learning needs trusted documents")
     apart = Classifier(np.concatenate([p, u]))
     p, u = apart.binned(p), apart.binned(u)
-    odd_p, odd_u = np.arange(len(p)) % 2 == 1, np.arange(len(u)) % 2 == 1
-    if odd_p.any() and odd_u.any():
-        apart.fit(p[~odd_p], u[~odd_u], None)
-        prior = class_prior(apart.score(p[odd_p]), apart.score(u[odd_u]))
+    odd = np.arange(len(p)) % 2 == 1
+    if odd.any():
+        apart.fit(p[~odd], u, None)
+        held = np.minimum(apart.score(p[odd]) * SCORES, SCORES - 1).astype(int)
+        prior = class_prior(np.bincount(held, minlength=SCORES), _by_score(docs, apart, text))
     else:
         prior = 0.5
     final = apart
