@@ -13,7 +13,8 @@ from wardhouse import jobs
 from wardhouse.plans import derived, maintain, quality
 from wardhouse.plans import reference_sql as S
 from wardhouse.plans.publish import publish_changes
-from wardhouse.plans.star import CheckFailed, load_star_full, read_star
+from wardhouse.operators.rows import rows_of_keys
+from wardhouse.plans.star import CheckFailed, fact_window, load_star_full, read_star
 from wardhouse.plans.versions import compare_versions
 from wardhouse.sources.io import Warehouse, new_run_dir, read_sources
 
@@ -104,3 +105,34 @@ def test_stored_summary_casemix_and_next_visits_equal_sql(spark, data_root, fold
     assert_same(maintain.publish_summary(warehouse), con, S.ENCOUNTER_SUMMARY_LEVELS_SQL)
     assert_same(maintain.store_next_visits(warehouse).drop("patient_key"), con, S.NEXT_VISITS_SQL)
     assert_same(jobs.principal_diagnosis_casemix(spark, source), con, S.PRINCIPAL_DIAGNOSIS_CASEMIX_SQL)
+
+
+def test_a_window_opens_only_its_months(spark, tiny):
+    sources = read_sources(spark, tiny)
+    warehouse = warehouse_of(spark, sources)
+    first, last = dt.date(2024, 3, 20), dt.date(2024, 4, 18)
+    window = fact_window(warehouse, first, last)
+    assert {part for path in window.inputFiles() for part in path.split("/") if "=" in part} == {"encounter_month=202403", "encounter_month=202404"}
+    everything = read_star(warehouse).fact_encounters
+    assert rows(window) == rows(everything.where(F.col("encounter_date_key").between(20240320, 20240418))) != []
+    assert fact_window(warehouse, dt.date(1999, 1, 1), dt.date(1999, 2, 1)).count() == 0
+    # Sources that haven't changed leave the rows of the window as they are.
+    again = maintain.publish_reprocess_window(warehouse, sources, last, (last - first).days)
+    assert rows(again.select(everything.columns)) == rows(window) and rows(read_star(warehouse).fact_encounters) == rows(everything)
+
+
+def test_few_keys_skip_files(spark):
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    numbers = spark.range(0, 400_000, 2).select(F.col("id").alias("k"), (F.xxhash64("id") % 20).alias("part"))
+    stored = warehouse.read_files(warehouse.write("numbers", numbers, partition_by="part", files_per_partition=2, cluster_by="k"))
+
+    def found_and_read(keys: list) -> tuple[list, int]:
+        found = rows_of_keys(stored, spark.createDataFrame([(k,) for k in keys], "k long"), "k")
+        result = sorted(r["k"] for r in found.collect())
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        return result, leaves.head().metrics().apply("numOutputRows").value()
+
+    result, read = found_and_read([4, 4, 5, 90_000, None])
+    assert result == [4, 90_000] and 0 < read < 0.3 * 200_000
+    assert rows_of_keys(stored, numbers.where("k < 6000"), "k").count() == 3000
+    assert rows_of_keys(stored, numbers.where("false"), "k").count() == 0

@@ -7,6 +7,9 @@ one partial row per task instead of a giant window partition.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +50,21 @@ def insert_if_absent(
         target.select(*keys), keys, "left_anti"
     )
     return target.unionByName(new_rows)
+
+
+#: Keys that are looked up by value, and how many Spark passes on to the files as single values.
+FEW_KEYS, PASSED_ON = 1000, 10
+
+
+def rows_of_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among ``keys``.
+
+    Few keys become plain comparisons, by which files with a Bloom filter on
+    ``key`` are skipped; more are joined.  Null keys match nothing.
+    """
+    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    few = sorted(r[0] for r in wanted.limit(FEW_KEYS + 1).collect())
+    if len(few) > FEW_KEYS:
+        return df.join(wanted, key, "left_semi")
+    tens = [F.col(key).isin(few[i : i + PASSED_ON]) for i in range(0, len(few), PASSED_ON)]
+    return df.where(reduce(or_, tens, F.lit(False)))

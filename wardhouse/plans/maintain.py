@@ -14,12 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.rows import rows_of_keys
 from wardhouse.plans import derived
 from wardhouse.plans import dimensions as D
 from wardhouse.plans import refresh as RF
 from wardhouse.plans.publish import publish_changes
 from wardhouse.plans import reports as R
-from wardhouse.plans.star import DEFAULT_AS_OF, HIGH_WATER, Star, high_water_mark, read_star
+from wardhouse.plans.star import DEFAULT_AS_OF, HIGH_WATER, Star, fact_window, high_water_mark, read_star
 from wardhouse.sources.io import Warehouse
 from wardhouse.sources.schemas import FACT_COLUMNS
 
@@ -72,13 +73,14 @@ def publish_reprocess_window(
 ) -> DataFrame:
     """Recompute the fact rows of the trailing window; returns them as published.
 
-    The calendar is extended first; only the months of the window are rewritten.
+    The calendar is extended first; only the months of the window are read and rewritten.
     """
     prior = read_star(warehouse)
     calendar = prior.dim_date.unionByName(
         D.extend_dim_date(prior.dim_date, sources["encounters"], sources["billing"], sources["encounter_procedures"])
     )
-    recomputed = warehouse.stage(RF.reprocess_window(prior, sources, run_date, days), "recomputed_fact_rows")
+    window = fact_window(warehouse, run_date - dt.timedelta(days=days), run_date)
+    recomputed = warehouse.stage(RF.recompute_fact_rows(window, sources), "recomputed_fact_rows")
     version = publish_changes(warehouse, replaced={"dim_date": calendar}, fact_upserts=recomputed)
     published = read_star(warehouse, version).fact_encounters
     return published.join(recomputed.select("encounter_id"), "encounter_id", "left_semi")
@@ -122,7 +124,7 @@ def publish_late_billing(warehouse: Warehouse, billing: DataFrame, late_claims:
     prior = read_star(warehouse)
     updates = warehouse.stage(RF.apply_late_billing(prior.fact_encounters, billing, late_claims), "late_totals")
     changed = RF.replace_columns(
-        prior.fact_encounters.join(updates.select("encounter_id"), "encounter_id", "left_semi"), updates
+        rows_of_keys(prior.fact_encounters, updates, "encounter_id"), updates
     ).select(*FACT_COLUMNS)
     effective = RF.effective_claims(billing, late_claims)
     version = publish_changes(warehouse, fact_upserts=changed, extra={"billing": effective})

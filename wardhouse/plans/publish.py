@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.rows import rows_of_keys
 from wardhouse.plans.derived import NEXT_VISITS, SUMMARY, refreshed_next_visits
 from wardhouse.plans.star import (
     FACT_PARTITION,
@@ -45,7 +46,7 @@ def affected_months(prior: DataFrame, upserts: DataFrame | None, deletes: DataFr
         d = deletes.select("encounter_id")
         ids = d if ids is None else ids.unionByName(d)
     if ids is not None:
-        parts.append(with_month(prior.join(ids, "encounter_id", "left_semi")).select(FACT_PARTITION))
+        parts.append(with_month(rows_of_keys(prior, ids, "encounter_id")).select(FACT_PARTITION))
     if not parts:
         return []
     months = parts[0]
@@ -68,6 +69,8 @@ def rewrite_months(
     manifest; untouched months keep their folders.
     """
     prior = warehouse.read_files(files)
+    if upserts is not None:
+        upserts = warehouse.stage(upserts, f"{table}-changes")
     months = affected_months(prior, upserts, deletes)
     if not months:
         return files

@@ -227,6 +227,19 @@ def read_star(warehouse: Warehouse, version: str | None = None) -> Star:
     return star_from_files(warehouse, files)
 
 
+def fact_window(warehouse: Warehouse, first: dt.date, last: dt.date, version: str | None = None) -> DataFrame:
+    """Published fact rows of encounters from day ``first`` to day ``last``.
+
+    Only the folders of the months in between are opened.
+    """
+    files = warehouse.manifest(version).get("fact_encounters")
+    if files is None:
+        raise FileNotFoundError(f"no star published under {warehouse.root}")
+    keys = [int(day.strftime("%Y%m%d")) for day in (first, last)]
+    months = [m for m in map(partition_value, files.parts) if m.isdigit() and keys[0] // 100 <= int(m) <= keys[1] // 100]
+    return warehouse.read_files(files, parts=months).where(F.col("encounter_date_key").between(*keys))
+
+
 HIGH_WATER = "_high_water"
 
 

@@ -167,7 +167,8 @@ class Warehouse:
         files, which keeps Parquet row-group statistics selective.  The
         default grows with ``spark.sql.shuffle.partitions`` (one eighth of
         it, at least two), so a cluster sized for the data writes every
-        partition value with many tasks.
+        partition value with many tasks.  Files get a Bloom filter on
+        ``cluster_by``, by which lookups of few values skip most of them.
         """
         path = f"{self.root}/data/{table}/{self._stamp()}"
         out = df
@@ -182,6 +183,8 @@ class Warehouse:
         writer = out.write.mode("error")
         if partition_by:
             writer = writer.partitionBy(partition_by)
+        if cluster_by:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{cluster_by}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
         writer.parquet(path)
         # Partition values live in the folder names, not in the files.
         schema = (df.drop(partition_by) if partition_by else df).schema.json()
