@@ -204,6 +204,16 @@ def test_long_dialogues_keep_their_instructions(spark):
         assert len(own) == r["rendered"].count("<|assistant|>") and all(t.endswith("<|end|>\n") and "be kind" not in t for t in own)
 
 
+def test_dialogues_without_a_participant_are_rendered_once(spark):
+    # Made-up chat turns.
+    turns = [("c", 0, "system", "be kind"), ("c", 1, None, "hi"), ("d", 0, "ann", "yes")]
+    rows = chat.perspectives(spark.createDataFrame(turns, "conv_id string, turn int, role string, text string")).collect()
+    seen = {(r["conv_id"], r["speaker"]): r for r in rows}
+    assert seen.keys() == {("c", None), ("d", "ann")} and len(rows) == 2
+    assert seen["c", None]["rendered"] == "<|system|>\nbe kind<|end|>\n<|user name=unknown|>\nhi<|end|>\n" and seen["c", None]["masks"] == []
+    assert len(seen["d", "ann"]["masks"]) == 1
+
+
 def test_archives_round_trip_and_are_the_same_again(spark):
     html = [None, "", "a\r\n\r\nb", "a\r\n\r\nb", "é" * 9000, "last"]
     pages = spark.createDataFrame([*((i, None if i == 1 else f"http://h/{i} x", h) for i, h in enumerate(html)), (None, "u", "q")], "page_id long, url string, html string")

@@ -28,7 +28,8 @@ def _piece(turn: Column, side: Column) -> Column:
         F.when(turn["speaker"] == side, F.lit("<|assistant|>\n"))
         .when(turn["speaker"] == SYSTEM, F.lit("<|system|>\n"))
         .otherwise(F.concat(F.lit("<|user name="), _plain(turn["speaker"]), F.lit("|>\n"))))
-    return F.struct(opening.alias("opening"), _plain(turn["text"]).alias("text"), F.lit("<|end|>\n").alias("closing"), (turn["speaker"] == side).alias("own"))
+    own = turn["speaker"].eqNullSafe(side)
+    return F.struct(opening.alias("opening"), _plain(turn["text"]).alias("text"), F.lit("<|end|>\n").alias("closing"), own.alias("own"))
 
 
 def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -41,8 +42,9 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     with the different instructions of the parts before it, which ``n_turns``
     leaves out.  Marks inside turns and names are broken up with a space.  Rows that repeat a turn
     entirely count once; different turns of one number follow by speaker and
-    text.  Null texts are empty turns.  Dialogues without a participant, or
-    without an id, aren't rendered, and other columns are left out.
+    text.  Null texts are empty turns.  A dialogue without a participant is
+    rendered once, from nobody's side: ``speaker`` is null and nothing is masked.
+    Turns without a dialogue's id aren't rendered, and other columns are left out.
     """
     said = turns.where("conv_id is not null").select(
         "conv_id", "turn", F.coalesce("role", F.lit(UNKNOWN)).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")).distinct()
@@ -61,7 +63,7 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     shown = F.concat(F.coalesce(earlier, F.slice("turns", 1, 0)), F.col("turns"))
     seen = (
         parts.join(given, "conv_id", "left").withColumn("shown", shown).drop("given")
-        .join(sides, "conv_id").withColumn("pieces", F.transform("shown", lambda t: _piece(t, F.col("side"))))
+        .join(sides, "conv_id", "left").withColumn("pieces", F.transform("shown", lambda t: _piece(t, F.col("side"))))
     )
     marked = F.aggregate(
         "pieces", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("masks")),

@@ -84,10 +84,12 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation from the side of each participant: size, share to learn from, and checksum."""
+    """Every conversation from the side of each participant: size, share to learn from, and checksums of the text and its masks."""
     seen = chat.perspectives(read(spark, folder, "conversations"))
     learnt = F.aggregate("masks", F.lit(0), lambda n, m: n + m["end"] - m["start"])
-    return seen.select("conv_id", "speaker", "part", "n_turns", F.length("rendered").alias("n_chars"), learnt.alias("n_learnt_chars"), F.sha2("rendered", 256).alias("rendered_sha256"))
+    places = F.array_join(F.transform("masks", lambda m: F.concat_ws(":", m["start"].cast("string"), m["end"].cast("string"))), ",")
+    return seen.select("conv_id", "speaker", "part", "n_turns", F.length("rendered").alias("n_chars"), learnt.alias("n_learnt_chars"), F.sha2("rendered", 256).alias("rendered_sha256"),
+                       F.sha2(places, 256).alias("masks_sha256"))
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
