@@ -12,6 +12,7 @@ from tests.fixtures import AS_OF, clinic, ts
 from wardhouse import jobs
 from wardhouse.plans import derived, maintain, quality
 from wardhouse.plans import reference_sql as S
+from wardhouse.plans import refresh as RF
 from wardhouse.plans.publish import publish_changes
 from wardhouse.operators.rows import rows_of_keys
 from wardhouse.plans.star import CheckFailed, fact_window, load_star_full, read_star
@@ -63,6 +64,23 @@ def test_stored_next_visits_follow_the_fact(spark):
         assert rows(now) == rows(derived.next_visits(read_star(warehouse)))
 
 
+def test_pairs_are_counted_from_links_written_once(spark, loaded_clinic):
+    star, sources = read_star(loaded_clinic), clinic(spark)
+    everything = star.fact_encounters.select("encounter_id")
+    links, pairs = RF.rebuild_encounter_bridges(star, sources, everything, loaded_clinic.stage)
+    assert any("/_staging/bridge_diagnoses/" in file for file in pairs.inputFiles())
+    assert rows(pairs) == rows(star.fact_diag_proc_pairs) != []
+    assert rows(links.diagnoses.select("encounter_id", "diagnosis_id")) == rows(star.bridge_encounter_diagnoses.select("encounter_id", "diagnosis_id"))
+
+
+def test_links_of_added_encounters_leave_the_bridges_unread(spark, loaded_clinic):
+    star = read_star(loaded_clinic)
+    before = star.replace(fact_diag_proc_pairs=star.fact_diag_proc_pairs.where("false"))
+    links, pairs = RF.added_bridge_links(before, clinic(spark), star.fact_encounters, loaded_clinic.stage)
+    assert rows(pairs) == rows(star.fact_diag_proc_pairs) and not any("/data/bridge_" in file for file in pairs.inputFiles())
+    assert rows(links.procedures.select("encounter_id", "procedure_id")) == rows(star.bridge_encounter_procedures.select("encounter_id", "procedure_id"))
+
+
 def test_revised_codes_equal_a_full_load(spark):
     revised = clinic(spark)
     older = dict(revised)

@@ -337,8 +337,7 @@ def incremental_refresh_stream(
                         for t in ("encounter_diagnoses", "encounter_procedures", "billing"))
         rows = warehouse.stage(FX.key_fact(FX.fact_rows(annotated, dx, px, bill), prior.fact_encounters), "fact_rows")
         fact = prior.fact_encounters.join(rows.select("encounter_id"), "encounter_id", "left_anti").unionByName(rows)
-        links, pairs = RF.rebuild_encounter_bridges(star.replace(fact_encounters=fact), sources, touched)
-        links = RF.stage_links(links, warehouse.stage)
+        links, pairs = RF.rebuild_encounter_bridges(star.replace(fact_encounters=fact), sources, touched, warehouse.stage)
         publish_changes(
             warehouse,
             replaced={
