@@ -147,7 +147,7 @@ def test_two_arrival_runs_equal_a_full_load(spark, tiny, sources):
     import tempfile
 
     from wardhouse.plans import maintain
-    from wardhouse.plans.star import load_star_full
+    from wardhouse.plans.star import load_star_full, read_star
     from wardhouse.sources.io import Warehouse, read_table
 
     arrivals = read_table(spark, tiny, "encounter_arrivals")
@@ -157,7 +157,12 @@ def test_two_arrival_runs_equal_a_full_load(spark, tiny, sources):
     fact = [maintain.publish_arrivals(wh, sources, arrivals, day) for day in (dt.date(2024, 11, 1), last)][-1]
     assert maintain.stored_high_water(wh) == dt.datetime(2025, 1, 1)
     measures = [c for c in FACT_COLUMNS if not c.endswith("_key") or c.endswith("date_key")]
-    assert _rows(fact, measures) == _rows(loaded(spark, RF.arrived_by(sources, arrivals, last)).fact_encounters, measures)
+    full, now = loaded(spark, RF.arrived_by(sources, arrivals, last)), read_star(wh)
+    assert _rows(fact, measures) == _rows(full.fact_encounters, measures)
+    assert rows_of(now.dim_date) == rows_of(full.dim_date)
+    for table, columns in (("fact_diag_proc_pairs", ["diagnosis_id", "procedure_id", "encounter_count"]), ("bridge_encounter_diagnoses", ["encounter_id", "diagnosis_id", "diagnosis_sequence"]),
+                           ("bridge_encounter_procedures", ["encounter_id", "procedure_id", "procedure_date_key"])):
+        assert _rows(getattr(now, table), columns) == _rows(getattr(full, table), columns)
 
 
 def test_reference_updates_equal_a_full_load(spark, sources):

@@ -31,15 +31,13 @@ def stored_high_water(warehouse: Warehouse) -> dt.datetime:
 
 
 def _publish_added(
-    warehouse: Warehouse, prior: Star, star: Star, sources: dict[str, DataFrame], added: DataFrame, recomputed: DataFrame | None, mark: DataFrame
+    warehouse: Warehouse, star: Star, sources: dict[str, DataFrame], added: DataFrame, recomputed: DataFrame | None, mark: DataFrame
 ) -> str:
     """Publish ``added`` fact rows with their bridge links and pairs, the grown dimensions and recomputed rows."""
-    with_new = star.replace(fact_encounters=prior.fact_encounters.unionByName(added))
-    links = RF.stage_links(RF.new_bridge_links(with_new, sources, added.select("encounter_id")), warehouse.stage)
-    grown = RF.apply_bridge_links(with_new, links)
+    links, pairs = RF.added_bridge_links(star, sources, added, warehouse.stage)
     return publish_changes(
         warehouse,
-        replaced={**{d: getattr(star, d) for d in RF.GROWING_DIMENSIONS}, "fact_diag_proc_pairs": grown.fact_diag_proc_pairs},
+        replaced={**{d: getattr(star, d) for d in RF.GROWING_DIMENSIONS}, "fact_diag_proc_pairs": pairs},
         appended={"bridge_encounter_diagnoses": links.diagnoses, "bridge_encounter_procedures": links.procedures},
         fact_upserts=added if recomputed is None else added.unionByName(recomputed),
         extra={HIGH_WATER: mark},
@@ -62,7 +60,7 @@ def publish_new_encounters(
     star, added = RF.load_new_encounters(prior, sources, last_run, as_of, warehouse.stage)
     now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
     mark = sources["encounters"].agg(F.least(F.max("encounter_date"), now).alias("high_water"))
-    version = _publish_added(warehouse, prior, star, sources, added, None, mark)
+    version = _publish_added(warehouse, star, sources, added, None, mark)
     return read_star(warehouse, version).fact_encounters.join(
         prior.fact_encounters.select("encounter_id"), "encounter_id", "left_anti"
     )
@@ -186,14 +184,19 @@ def publish_arrivals(
     prior = read_star(warehouse)
     last = stored_high_water(warehouse)
     since = F.lit(last).cast("timestamp_ntz")
-    current = RF.arrived_by(sources, arrivals, run_date)
-    arrived = current["encounters"].join(arrivals.where(F.col("arrived_at") >= since), "encounter_id", "left_semi")
-    star, added = RF.add_encounters(prior, current, arrived, as_of, warehouse.stage)
+    candidates = {**sources, "encounters": sources["encounters"].join(arrivals.where(F.col("arrived_at") >= since), "encounter_id", "left_semi")}
+    current = RF.arrived_by(candidates, arrivals, run_date)
+    # Only what arrived since is kept apart: the star already holds the members and days of everything before.
+    arrived = warehouse.stage(current["encounters"], "arrived_encounters")
+    new = {**current, "encounters": arrived, **{
+        t: warehouse.stage(sources[t].join(arrived, "encounter_id", "left_semi"), f"arrived_{t}") for t in ("encounter_diagnoses", "encounter_procedures")}}
+    star, added = RF.add_encounters(prior, new, arrived, as_of, warehouse.stage)
     billed = current["billing"].where(F.col("claim_date") >= F.lit(last.date())).select("encounter_id")
-    recomputed = warehouse.stage(
-        RF.recompute_fact_rows(prior.fact_encounters.join(billed, "encounter_id", "left_semi"), current), "recomputed_fact_rows")
+    billed_rows = warehouse.stage(prior.fact_encounters.join(billed, "encounter_id", "left_semi"), "billed_fact_rows")
+    # Encounters of the fact have arrived, and their links with them.
+    recomputed = warehouse.stage(RF.recompute_fact_rows(billed_rows, {**sources, "billing": current["billing"]}), "recomputed_fact_rows")
     mark = high_water_mark(warehouse, max(last, dt.datetime.combine(run_date, dt.time())))
-    version = _publish_added(warehouse, prior, star, current, added, recomputed, mark)
+    version = _publish_added(warehouse, star, new, added, recomputed, mark)
     return read_star(warehouse, version).fact_encounters
 
 
