@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -80,3 +81,16 @@ def test_groups_links_and_counts_equal_a_plain_comparison(spark, monkeypatch):
 def test_tables_without_tokens(spark, rows):
     found = alignment.aligned(spark.createDataFrame(rows, "doc_id long, text string"), *FILES)
     assert [tuple(r)[1:] for r in alignment.scored(found).collect()] == [(0, 0)] * len(rows)
+
+
+def test_memory_does_not_grow_with_the_texts_read():
+    with open(FILES[0], encoding="utf-8") as a, open(FILES[1], "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+    aligner.align(["first"])
+    tracemalloc.start()
+    try:
+        for start in range(0, 50_000, 5_000):
+            aligner.align([" ".join(f"word{i}" for i in range(start, start + 5_000))])
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()

@@ -1,12 +1,11 @@
 """Align the tokens that two tokenizers make of the same text, and count which tokens stand for one another.
 
 Every text is tokenized whole by both, a byte-level BPE (A) and a sentencepiece
-model (B).  Where a token of each ends at the same byte and both go on with a
-token that begins with a space, the text is cut into windows.  Most windows are
-words met before, so a window's alignment is remembered by its token ids.
-
-Inside a window, tokens fall into groups between shared ends, and two tokens
-whose bytes overlap are linked.
+model (B).  Places where a token of each ends at the same byte anchor the two
+to each other: tokens fall into groups between them.  Two tokens whose bytes
+overlap are linked.  The tokens of many texts are aligned at once, as arrays,
+and nothing is remembered afterwards, so a task's memory doesn't grow with the
+texts it reads.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ from wardhouse.llm.bpe import SPLIT, byte_letters
 from wardhouse.llm.tables import staged
 from wardhouse.llm.words import slices
 
-#: Windows that a task remembers; beyond this it starts afresh.
-REMEMBERED = 300_000
+#: Bytes of text that are aligned at once; a single longer text is aligned whole.
+TEXT_AT_ONCE = 1 << 19
 #: Different links, summed over documents, that are looked up together.
 LINKS_AT_ONCE = 500_000
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>, block long"
@@ -59,57 +58,38 @@ class Aligner:
         self.size_a, self.size_b = (np.array([len(t) for t in x]) for x in (bytes_a, bytes_b))
         self.spaced_a, self.spaced_b = (np.array([t.startswith(b" ") for t in x]) for x in (bytes_a, bytes_b))
         self.numbers = pa.array(map(str, range(max(len(bytes_a), len(bytes_b)))))
-        # Ids are kept as packed 32-bit numbers, which are small and quick to compare.
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def _tokens(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
-        """Ids by A and B of a space and each text.  Special tokens written out are ordinary text."""
+        """Ids by A and B of a space and each text, as packed 32-bit numbers.  Special tokens written out are ordinary text."""
         for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
             yield self.a.encode_to_numpy(" " + text, disallowed_special=()).tobytes(), array("I", b).tobytes()
 
-    def _windows(self, a: bytes, b: bytes) -> tuple[int, list[tuple[bytes, bytes]]]:
-        """How many groups a text has, and the ids in each of its windows."""
-        ids_a, ids_b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-        ends_a, ends_b = np.cumsum(self.size_a[ids_a]), np.cumsum(self.size_b[ids_b])
-        at = np.searchsorted(ends_b, ends_a)
-        shared = np.flatnonzero(ends_b[at] == ends_a)
-        next_a, next_b = shared[:-1] + 1, at[shared[:-1]] + 1
-        cut = self.spaced_a[ids_a[next_a]] & self.spaced_b[ids_b[next_b]]
-        cuts_a, cuts_b = [*(4 * next_a[cut]).tolist(), len(a)], [*(4 * next_b[cut]).tolist(), len(b)]
-        return len(shared), [(a[i:j], b[k:n]) for i, j, k, n in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
-
-    def _learn(self, new: list[tuple[bytes, bytes]]) -> None:
-        """Align windows: write out the groups of each, and pack its links."""
-        a, b = (np.frombuffer(b"".join(side), np.uint32) for side in zip(*new))
+    def align(self, texts: list[str]) -> list[tuple]:
+        """For each text its counts, groups, and different links with how often each occurs.  Nothing where the tokens don't spell the text."""
+        tokens = []
+        for text, (a, b) in zip(texts, self._tokens(texts)):
+            spelt = (" " + text).encode("utf-8", "replace")
+            tokens.append((a, b) if _spelt(self.bytes_a, a) == spelt and _spelt(self.bytes_b, b) == spelt else None)
+        found = iter(self._aligned([pair for pair in tokens if pair]))
+        return [next(found) if pair else NOTHING for pair in tokens]
+
+    def _aligned(self, tokens: list[tuple[bytes, bytes]]) -> Iterator[tuple]:
+        """Align the tokens of texts, laid end to end: write out the groups of each, and count its links."""
+        if not tokens:
+            return
+        a, b = (np.frombuffer(b"".join(side), np.uint32) for side in zip(*tokens))
         ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
-        window_ends = ends_a[np.cumsum([len(w) // 4 for w, _ in new]) - 1]
+        text_ends = ends_a[np.cumsum([len(ids) // 4 for ids, _ in tokens]) - 1]
         # Wherever a token of either ends, the tokens there overlap.
         every, shared = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b, assume_unique=True)
         links = a[np.searchsorted(ends_a, every)].astype(np.int64) << 32 | b[np.searchsorted(ends_b, every)]
         sides = [_joined(self.numbers.take(pa.array(ids)), np.searchsorted(ends, shared), ",") for ids, ends in ((a, ends_a), (b, ends_b))]
-        groups = _joined(pc.binary_join_element_wise(*sides, "|"), np.searchsorted(shared, window_ends), ";").to_pylist()
-        packed, cuts = links.tobytes(), (8 * np.searchsorted(every, window_ends) + 8).tolist()
-        self.windows.update(zip(new, zip(groups, (packed[i:j] for i, j in zip([0, *cuts], cuts)))))
-
-    def align(self, texts: list[str]) -> list[tuple]:
-        """For each text its counts, groups, and different links with how often each occurs.  Nothing where the tokens don't spell the text."""
-        if len(self.windows) > REMEMBERED:
-            self.windows = {}
-        known, found = self.windows, []
-        for text, (a, b) in zip(texts, self._tokens(texts)):
-            spelt = (" " + text).encode("utf-8", "replace")
-            right = _spelt(self.bytes_a, a) == spelt and _spelt(self.bytes_b, b) == spelt
-            found.append((len(a) // 4, len(b) // 4, *self._windows(a, b)) if right else None)
-        new = list({w for doc in found if doc for w in doc[3] if w not in known})
-        if new:
-            self._learn(new)
-        return [NOTHING if doc is None else (*doc[:3], *self._summary(doc[3])) for doc in found]
-
-    def _summary(self, windows: list[tuple[bytes, bytes]]) -> tuple[int, str, np.ndarray, np.ndarray]:
-        """The number of links, the groups, and the different links with how often each occurs."""
-        groups, links = zip(*map(self.windows.__getitem__, windows))
-        links, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
-        return int(times.sum()), ";".join(groups), links, times.astype(np.int32)
+        last = np.searchsorted(shared, text_ends)
+        groups = _joined(pc.binary_join_element_wise(*sides, "|"), last, ";").to_pylist()
+        n_groups, cuts = np.diff(last, prepend=-1).tolist(), (np.searchsorted(every, text_ends) + 1).tolist()
+        for (ids_a, ids_b), n, written, i, j in zip(tokens, n_groups, groups, [0, *cuts], cuts):
+            different, times = np.unique(links[i:j], return_counts=True)
+            yield len(ids_a) // 4, len(ids_b) // 4, n, j - i, written, different, times.astype(np.int32)
 
 
 def _spelt(tokens: pa.Array, ids: bytes) -> bytes:
@@ -142,7 +122,7 @@ def aligned(docs: DataFrame, bpe_file: str, piece_file: str, text: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block, seen = Aligner(*files.value), 0, 0
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_AT_ONCE):
                 texts = part.column("text").to_pylist()
                 found = iter(aligner.align([t for t in texts if t]))
                 rows = [next(found) if t else NOTHING for t in texts]
