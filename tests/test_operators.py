@@ -7,9 +7,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from wardhouse.operators import rows as row_operators
 from wardhouse.operators.asof import next_event_after
 from wardhouse.operators.keys import _bucketed, assign_surrogate_keys
 from wardhouse.operators.rows import first_per_key, insert_if_absent, latest_per_key
+from wardhouse.plans.quality import duplicates
 
 
 def test_keys_are_dense_ranks_and_ignore_partitioning(spark):
@@ -101,3 +103,10 @@ def test_ages_round_down_before_birth_too(spark):
     births = [dt.date(2025, 7, 1), dt.date(2025, 1, 1), dt.date(2026, 1, 1), dt.date(2004, 2, 29), dt.date(2000, 1, 2)]
     days = spark.createDataFrame([(b,) for b in births], "birth date")
     assert [r[0] for r in days.coalesce(1).select(completed_years("birth", dt.date(2025, 1, 1))).collect()] == [-1, 0, -1, 20, 24]
+
+
+def test_unique_key_checks_take_as_many_tasks_as_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(row_operators, "ROWS_OF_A_TASK", 100)
+    found = duplicates(spark.range(1000).selectExpr("nullif(id % 999, 5) AS id"), "visits", ["id"])
+    assert [tuple(r) for r in found.collect()] == [("visits", "id", "0", 2)]
+    assert found.rdd.getNumPartitions() >= 10
