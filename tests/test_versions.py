@@ -81,6 +81,14 @@ def test_links_of_added_encounters_leave_the_bridges_unread(spark, loaded_clinic
     assert rows(links.procedures.select("encounter_id", "procedure_id")) == rows(star.bridge_encounter_procedures.select("encounter_id", "procedure_id"))
 
 
+def test_new_fact_rows_are_numbered_from_rows_written_once(spark, loaded_clinic):
+    star, sources = read_star(loaded_clinic), clinic(spark)
+    before = star.replace(fact_encounters=star.fact_encounters.where("encounter_id < 5"))
+    added = RF.new_fact_rows(before, sources, sources["encounters"], loaded_clinic.stage)
+    assert any("/_staging/unnumbered_fact_rows/" in file for file in added.inputFiles())
+    assert rows(added) == rows(star.fact_encounters.where("encounter_id >= 5")) != []
+
+
 def test_revised_codes_equal_a_full_load(spark):
     revised = clinic(spark)
     older = dict(revised)
