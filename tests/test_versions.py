@@ -162,3 +162,11 @@ def test_few_keys_skip_files(spark):
     assert result == [4, 90_000] and 0 < read < 0.3 * 200_000
     assert rows_of_keys(stored, numbers.where("k < 6000"), "k").count() == 3000
     assert rows_of_keys(stored, numbers.where("false"), "k").count() == 0
+
+
+def test_tasks_write_their_own_rows_of_each_partition(spark):
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    numbers = spark.range(0, 400, 1, 3).select(F.col("id").alias("k"), (F.col("id") % 4).alias("part"), F.spark_partition_id().alias("task"))
+    stored = warehouse.read_files(warehouse.write("numbers", numbers, partition_by="part", sort_by=["k"], cluster_by="k"))
+    files = stored.groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks"), F.count("k").alias("n")).collect()
+    assert [f["tasks"] for f in files] == [1] * 12 and sum(f["n"] for f in files) == 400
