@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.operators import rows as row_operators
 from wardhouse.operators.asof import next_event_after
 from wardhouse.operators.keys import _bucketed, assign_surrogate_keys
-from wardhouse.operators.rows import first_per_key, insert_if_absent, latest_per_key
+from wardhouse.operators.rows import dealt, first_per_key, insert_if_absent, latest_per_key
 from wardhouse.plans.quality import duplicates
 
 
@@ -110,3 +110,10 @@ def test_unique_key_checks_take_as_many_tasks_as_rows_need(spark, monkeypatch):
     found = duplicates(spark.range(1000).selectExpr("nullif(id % 999, 5) AS id"), "visits", ["id"])
     assert [tuple(r) for r in found.collect()] == [("visits", "id", "0", 2)]
     assert found.rdd.getNumPartitions() >= 10
+
+
+def test_counts_of_small_tables_group_in_tasks_of_their_own(spark):
+    counts = [dealt(spark.range(10), ["id"]).groupBy("id").count().agg(F.count("id").alias("n")) for _ in range(3)]
+    plan = counts[0].union(counts[1]).union(counts[2])
+    assert [r["n"] for r in plan.collect()] == [10, 10, 10]
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange SinglePartition, ENSURE_REQUIREMENTS") >= 3
