@@ -11,11 +11,12 @@ from tests.conftest import assert_same, duck, rows
 from tests.fixtures import AS_OF, clinic, ts
 from wardhouse import jobs
 from wardhouse.plans import derived, maintain, quality
+from wardhouse.plans import facts as FX
 from wardhouse.plans import reference_sql as S
 from wardhouse.plans import refresh as RF
 from wardhouse.plans.publish import publish_changes
 from wardhouse.operators.rows import rows_of_keys
-from wardhouse.plans.star import CheckFailed, fact_window, load_star_full, read_star
+from wardhouse.plans.star import CheckFailed, build_star, fact_window, load_star_full, read_star
 from wardhouse.plans.versions import compare_versions
 from wardhouse.sources.io import Warehouse, new_run_dir, read_sources
 
@@ -89,6 +90,28 @@ def test_new_fact_rows_are_numbered_from_rows_written_once(spark, loaded_clinic)
     assert rows(added) == rows(star.fact_encounters.where("encounter_id >= 5")) != []
 
 
+def test_child_tables_meet_the_fact_in_one_join(spark):
+    s = clinic(spark)
+    measures = FX.with_measures(s["encounters"], s["encounter_diagnoses"], s["encounter_procedures"], s["billing"], [])
+    assert measures._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    found = {r[0]: tuple(map(str, r[1:])) for r in measures.select(
+        "encounter_id", "diagnosis_count", "procedure_count", "total_claim_amount", "total_allowed_amount", "has_billing").collect()}
+    assert found[1] == ("3", "2", "1500.00", "1050.50", "True")
+    assert found[3] == ("1", "1", "0.00", "0.00", "False")
+    assert found[6] == ("1", "1", "300.00", "0.00", "True")
+
+
+def test_encounters_are_staged_without_what_only_rejected_ones_need(spark):
+    staged = {}
+    star = build_star(clinic(spark), AS_OF, stage=lambda df, name: staged.setdefault(name, df))
+    assert "provider_lookup" in staged
+    found = {r["encounter_id"]: (r["patient_id"], r["encounter_date"]) for r in staged["annotated_encounters"].collect()}
+    assert found[1] == (None, ts("2024-01-01 00:00"))
+    assert found[10] == (5, ts("2024-01-03 09:00"))
+    rejected = [(r["encounter_id"], r["patient_id"], r["encounter_date"], r["reason"]) for r in star.quarantine["encounters"].collect()]
+    assert rejected == [(10, 5, ts("2024-01-03 09:00"), "department")]
+
+
 def test_revised_codes_equal_a_full_load(spark):
     revised = clinic(spark)
     older = dict(revised)
